@@ -71,4 +71,5 @@ def latest_from_changelog(spark: SparkSession, out_dir: str, schema,
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = batches.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c)
+                           for c in schema.fieldNames()])
