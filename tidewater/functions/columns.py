@@ -31,20 +31,23 @@ def url_host(url) -> Column:
     parser would give null.
     """
     url = _c(url)
-    host = F.lower(F.regexp_extract(url, _HOST_PATTERN, 1))
-    return F.when((url == F.lit("-")) | (host == F.lit("")), F.lit(None)).otherwise(host)
+    host = F.nullif(F.lower(F.regexp_extract(url, _HOST_PATTERN, 1)), F.lit(""))
+    return F.when(url == F.lit("-"), F.lit(None).cast("string")).otherwise(host)
 
 
 def ipv4_number(ip) -> Column:
-    """a*2^24 + b*2^16 + c*2^8 + d for an exact dotted IPv4 address, else null."""
+    """a*2^24 + b*2^16 + c*2^8 + d for an exact dotted IPv4 address, else null.
+
+    One pattern test and one split per row; each octet is at most three digits, so
+    the casts cannot fail.
+    """
     ip = _c(ip)
-    octets = [F.regexp_extract(ip, _IPV4_PATTERN, i).cast("long") for i in range(1, 5)]
-    ok = ip.rlike(_IPV4_PATTERN)
-    for octet in octets:
-        ok = ok & (octet <= 255)
+    parts = F.split(ip, r"\.", -1)
+    octets = [F.get(parts, F.lit(i)).cast("long") for i in range(4)]
+    ok = F.greatest(*octets) <= 255
     value = (F.shiftleft(octets[0], 24) + F.shiftleft(octets[1], 16)
              + F.shiftleft(octets[2], 8) + octets[3])
-    return F.when(ok, value)
+    return F.when(ip.rlike(_IPV4_PATTERN), F.when(ok, value))
 
 
 def packed_time(packed) -> Column:

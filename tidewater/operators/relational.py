@@ -32,8 +32,10 @@ def two_level_aggregate(df: DataFrame, value: str, bucket: str, zero,
 
 
 def combine_seeded(df: DataFrame, key: str, value: str, bucket: str, seed) -> DataFrame:
-    """Per key, each bucket's partial sum starts at ``seed``; partials are summed."""
-    return (df.groupBy(key, bucket).agg((F.sum(value) + F.lit(seed)).alias("_part"))
+    """Per key, each bucket's partial sum starts at ``seed``; partials are summed.
+    Null values add nothing."""
+    return (df.groupBy(key, bucket)
+              .agg((F.coalesce(F.sum(value), F.lit(0)) + F.lit(seed)).alias("_part"))
               .groupBy(key).agg(F.sum("_part").alias("result"), F.count(F.lit(1)).alias("buckets")))
 
 

@@ -182,3 +182,9 @@ UNION ALL
 SELECT a.start_ip, 'overlap', b.start_ip FROM ip_ranges a JOIN ip_ranges b
   ON a.start_ip <> b.start_ip AND a.lo <= b.hi AND b.lo <= a.hi AND a.lo <= a.hi AND b.lo <= b.hi
 """
+
+REGION_HITS_REPORT_SQL = f"""
+SELECT coalesce(province, 'unknown') AS province, count(*) AS counts,
+       current_date AS access_date
+FROM ({IP_GEO_ENRICH_SQL}) GROUP BY 1
+"""

@@ -448,3 +448,7 @@ r AS (SELECT key, value,
              count(*) OVER (PARTITION BY key) AS len FROM w)
 SELECT key, pos, value, len FROM r
 """
+
+LEADERBOARD_LIVE_SQL = f"""
+SELECT rank, member, score FROM ({LEADERBOARD_RANKS_SQL}) WHERE board = 'board:arena'
+"""

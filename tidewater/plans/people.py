@@ -104,3 +104,10 @@ FROM people
 """
 
 SNAPSHOT_ROUNDTRIP_SQL = "SELECT id, name, age, face FROM people"
+
+CATALOG_TABLE_LOAD_SQL = """
+SELECT r.range AS x, 'val_' || CAST(r.range AS VARCHAR) AS label, p.name
+FROM range(1, 101) r JOIN people p ON p.id = r.range
+"""
+
+JDBC_RANGE_READ_SQL = "SELECT id, name, age, face FROM people WHERE id BETWEEN 1 AND 1000"

@@ -205,3 +205,7 @@ SELECT '(' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS line FROM t GRO
 SEQUENCE_FILE_EXPORT_SQL = f"""
 WITH t AS ({TOKENS_SQL}) SELECT word AS key, count(*) AS value FROM t GROUP BY word
 """
+
+STREAM_RUNNING_COUNTS_SQL = f"""
+WITH t AS ({TOKENS_SQL}) SELECT word, count(*) AS n FROM t GROUP BY word
+"""

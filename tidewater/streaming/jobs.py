@@ -196,3 +196,43 @@ def leaderboard_batch_update(board: str, state_dir: str, top_dir: str, k: int =
         top.select("rank", "member", "score").write.mode("overwrite").parquet(
             f"{top_dir}/batch_id={batch_id}")
     return update
+
+
+# --------------------------------------------------- reference SQL (DuckDB dialect)
+# Final tables of the streams, stated over the whole input tables.
+
+_MESSAGES_ONCE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", CAST(ts AS TIMESTAMP) AS ts,
+       decode(value) AS text, CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key
+FROM topic_messages
+"""
+
+_MESSAGE_TOKENS_SQL = f"""
+SELECT ts, unnest(CASE WHEN text = '' THEN [''::VARCHAR]
+                       WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(text, ' '), ' ') END) AS word
+FROM ({_MESSAGES_ONCE_SQL})
+"""
+
+TOPIC_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n FROM ({_MESSAGE_TOKENS_SQL}) GROUP BY word
+"""
+
+TUMBLING_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 10 SECOND, ts) AS window_start,
+       time_bucket(INTERVAL 10 SECOND, ts) + INTERVAL 10 SECOND AS window_end,
+       word, count(*) AS n
+FROM ({_MESSAGE_TOKENS_SQL}) GROUP BY 1, 2, 3
+"""
+
+SLIDING_COUNTS_SQL = f"""
+WITH t AS ({_MESSAGE_TOKENS_SQL}),
+w AS (SELECT time_bucket(INTERVAL 10 SECOND, ts) - k * INTERVAL 10 SECOND AS window_start, word
+      FROM t, range(0, 3) r(k))
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, word, count(*) AS n
+FROM w GROUP BY 1, 2, 3
+"""
+
+TOPIC_INGEST_SQL = f"""
+SELECT topic, "partition", "offset", key, text, ts FROM ({_MESSAGES_ONCE_SQL})
+"""
