@@ -20,6 +20,9 @@ CASES = [
     ("visitor_paths", W.visitor_paths_job, W.VISITOR_PATHS_SQL),
     ("host_report", W.host_report_job, W.HOST_REPORT_SQL),
     ("access_log_ingest", W.access_log_ingest_job, W.ACCESS_LOG_INGEST_SQL),
+    ("status_breakdown", W.status_breakdown_job, W.STATUS_BREAKDOWN_SQL),
+    ("referer_hosts", W.referer_hosts_job, W.REFERER_HOSTS_SQL),
+    ("visitor_sessions", W.visitor_sessions_job, W.VISITOR_SESSIONS_SQL),
 ]
 
 

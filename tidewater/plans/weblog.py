@@ -262,6 +262,47 @@ def sample_exact_rows(log: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame
                .drop("_k"))
 
 
+def status_breakdown(log: DataFrame) -> DataFrame:
+    """Requests and bytes per host, UTC day and status class ('2xx' ... ; 'none' when
+    the status is missing), over rows that pass the clean-log rules."""
+    cls = F.when(F.col("status").isNull(), F.lit("none")).otherwise(
+        F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx")))
+    return (_counted(log).groupBy("host", F.to_date("event_time").alias("day"),
+                                  cls.alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("long").alias("bytes")))
+
+
+def referer_hosts(log: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` referring hosts sending most requests to each host (ties by referring
+    host); requests without a referer, or whose referer has no host, are left out."""
+    pairs = (log.select(url_host("url").alias("host"), url_host("referer").alias("referer_host"))
+                .filter(F.col("host").isNotNull() & F.col("referer_host").isNotNull())
+                .groupBy("host", "referer_host").agg(F.count(F.lit(1)).alias("requests")))
+    ranked = top_n_per_group(pairs, ["host"], [F.desc("requests"), F.asc("referer_host")], n)
+    return ranked.select("host", F.col("rank").cast("int").alias("rank"), "referer_host",
+                         "requests")
+
+
+def visitor_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Per visitor, requests split into sessions wherever more than ``gap`` passes
+    without a request: sessions, requests, mean requests per session and total span.
+
+    Uses Spark's session windows (sort-based merging per visitor, which spills
+    rather than holding a visitor's requests in memory).
+    """
+    t = packed_time("ts")
+    rows = (log.filter(F.col("visitor_id").isNotNull() & t.isNotNull())
+               .select("visitor_id", t.alias("event_time")))
+    sess = rows.groupBy("visitor_id", F.session_window("event_time", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"))
+    span = F.unix_seconds(F.col("_last")) - F.unix_seconds(F.col("_first"))
+    return sess.groupBy("visitor_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("_n").alias("requests"),
+        F.avg("_n").alias("avg_requests"), F.sum(span).cast("long").alias("session_seconds"))
+
+
 # ----------------------------------------------------------------- written outputs
 
 def host_report(log: DataFrame) -> DataFrame:
@@ -362,6 +403,18 @@ def sample_exact_rows_job(spark, root):
     return sample_exact_rows(_log(spark, root))
 
 
+def status_breakdown_job(spark, root):
+    return status_breakdown(_log(spark, root))
+
+
+def referer_hosts_job(spark, root):
+    return referer_hosts(_log(spark, root))
+
+
+def visitor_sessions_job(spark, root):
+    return visitor_sessions(_log(spark, root))
+
+
 def access_log_ingest_job(spark, root):
     """Validate and type the log, write clean and quarantined rows, return the clean
     table as written."""
@@ -519,3 +572,38 @@ RELAYOUT_TABLE_SQL = """
 SELECT ts, client_ip, visitor_id, method, url, status, bytes_sent, referer, agent
 FROM access_log
 """
+
+STATUS_BREAKDOWN_SQL = f"""
+WITH c AS (SELECT {EVENT_TIME_SQL} AS event_time, {HOST_SQL} AS host, status, bytes_sent
+           FROM access_log)
+SELECT host, CAST(event_time AS DATE) AS day,
+       CASE WHEN status IS NULL THEN 'none' ELSE CAST(status // 100 AS VARCHAR) || 'xx' END
+         AS status_class,
+       count(*) AS requests, coalesce(sum(bytes_sent), 0) AS bytes
+FROM c WHERE event_time IS NOT NULL AND host IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REFERER_HOSTS_SQL = f"""
+WITH p AS (SELECT {HOST_SQL} AS host, {HOST_SQL.replace("url", "referer")} AS referer_host
+           FROM access_log),
+c AS (SELECT host, referer_host, count(*) AS requests FROM p
+      WHERE host IS NOT NULL AND referer_host IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY requests DESC, referer_host)
+             AS rank FROM c)
+SELECT host, CAST(rank AS INTEGER) AS rank, referer_host, requests FROM r WHERE rank <= 3
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH e AS (SELECT visitor_id, {EVENT_TIME_SQL} AS t FROM access_log WHERE visitor_id IS NOT NULL),
+o AS (SELECT visitor_id, t, CASE WHEN lag(t) OVER w IS NULL
+                                   OR t > lag(t) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                             AS starts
+      FROM e WHERE t IS NOT NULL WINDOW w AS (PARTITION BY visitor_id ORDER BY t)),
+s AS (SELECT visitor_id, t, sum(starts) OVER (PARTITION BY visitor_id ORDER BY t
+                                             ROWS UNBOUNDED PRECEDING) AS sid FROM o),
+g AS (SELECT visitor_id, sid, count(*) AS n, epoch(max(t)) - epoch(min(t)) AS span
+      FROM s GROUP BY 1, 2)
+SELECT visitor_id, count(*) AS sessions, sum(n) AS requests, avg(n) AS avg_requests,
+       CAST(sum(span) AS BIGINT) AS session_seconds
+FROM g GROUP BY 1
+"""
