@@ -36,17 +36,17 @@ def writes(commands: DataFrame, prefix: str, *, dedupe: bool = True) -> DataFram
     return w.dropDuplicates(["seq"]) if dedupe else w
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating null key values as equal (a null field is a value)."""
-    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_rk_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
+def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_k``, a struct of the key columns.  Struct equality treats null fields as
+    equal, so a null field is an ordinary key value, and grouping and joining on the
+    one column lets the join reuse the aggregation's partitioning."""
+    return df.withColumn("_k", F.struct(*keys))
 
 
-def _after(events: DataFrame, resets: DataFrame, keys: list[str]) -> DataFrame:
-    """Events strictly after their key's reset seq (all events when there is none)."""
-    joined = _join(events, resets.select(*keys, "_reset_seq"), keys, "left")
+def _after(events: DataFrame, resets: DataFrame) -> DataFrame:
+    """Events (keyed by ``_k``) strictly after their key's reset seq (all events when
+    there is none)."""
+    joined = events.join(resets.select("_k", "_reset_seq"), "_k", "left")
     return joined.filter(F.col("_reset_seq").isNull() | (F.col("seq") > F.col("_reset_seq")))
 
 
@@ -65,22 +65,27 @@ def counter_balance(commands: DataFrame) -> DataFrame:
     """Final value of every counter and its number of accepted writes.
 
     SET v resets; INCR/DECR add +-1; INCRBY/DECRBY add +-v.  A value that is not a
-    signed decimal integer rejects the write.
+    signed decimal integer rejects the write.  All aggregation buffers are numeric,
+    so Spark uses hash aggregation throughout; repeated deliveries collapse in the
+    first (key, seq) aggregation.
     """
-    w = writes(commands, "cnt:")
+    w = writes(commands, "cnt:", dedupe=False)
     v = integer_text("value")
     delta = (F.when(F.col("op") == "INCR", F.lit(1)).when(F.col("op") == "DECR", F.lit(-1))
               .when(F.col("op") == "INCRBY", v).when(F.col("op") == "DECRBY", -v))
     is_set = (F.col("op") == "SET") & v.isNotNull()
-    ev = w.select("key", "seq", is_set.alias("_is_set"), v.alias("_v"), delta.alias("_delta"))
-    resets = ev.groupBy("key").agg(
+    ev = (w.select(F.struct("key").alias("_k"), "seq", is_set.alias("_is_set"), v.alias("_v"),
+                   delta.alias("_delta"))
+           .groupBy("_k", "seq").agg(F.max("_is_set").alias("_is_set"), F.max("_v").alias("_v"),
+                                     F.max("_delta").alias("_delta")))
+    resets = ev.groupBy("_k").agg(
         F.max(F.when(F.col("_is_set"), F.col("seq"))).alias("_reset_seq"),
         F.max_by("_v", F.when(F.col("_is_set"), F.col("seq"))).alias("_set_value"),
         F.count_if(F.col("_is_set") | F.col("_delta").isNotNull()).alias("applied"))
-    deltas = ev.filter(F.col("_delta").isNotNull()).select("key", "seq", "_delta")
-    after = _after(deltas, resets, ["key"]).groupBy("key").agg(F.sum("_delta").alias("_after"))
-    out = resets.join(after, "key", "left")
-    return out.select("key", (F.coalesce("_set_value", F.lit(0))
+    deltas = ev.filter(F.col("_delta").isNotNull()).select("_k", "seq", "_delta")
+    after = _after(deltas, resets).groupBy("_k").agg(F.sum("_delta").alias("_after"))
+    out = resets.join(after, "_k", "left")
+    return out.select("_k.key", (F.coalesce("_set_value", F.lit(0))
                               + F.coalesce("_after", F.lit(0))).cast("long").alias("balance"),
                       "applied")
 
@@ -94,20 +99,19 @@ def cart_state(commands: DataFrame) -> DataFrame:
     After an absent reset the first HSETNX or HINCRBY creates the field; later
     HSETNX are ignored; every HINCRBY adds its integer to the integer value.
     """
-    w = writes(commands, "cart:")
-    keys = ["key", "field"]
-    resets = w.groupBy(*keys).agg(
+    w = _keyed(writes(commands, "cart:"), ["key", "field"])
+    resets = w.groupBy("_k").agg(
         F.max(F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq"))).alias("_reset_seq"),
         F.max_by("op", F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq"))).alias("_reset_op"),
         F.max_by("value", F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq")))
         .alias("_reset_value"))
-    later = _after(w.filter(F.col("op").isin("HSETNX", "HINCRBY")), resets, keys)
+    later = _after(w.filter(F.col("op").isin("HSETNX", "HINCRBY")), resets)
     inc = integer_text("value")
-    tail = later.groupBy(*keys).agg(
+    tail = later.groupBy("_k").agg(
         F.min_by("op", "seq").alias("_first_op"), F.min_by("value", "seq").alias("_first_value"),
         F.sum(F.when(F.col("op") == "HINCRBY", inc)).alias("_inc"),
         F.count_if((F.col("op") == "HINCRBY") & inc.isNotNull()).alias("_n_inc"))
-    s = _join(resets, tail, keys, "left")
+    s = resets.join(tail, "_k", "left")
     reset_set = F.col("_reset_op") == "HSET"
     created = F.col("_first_op").isNotNull()
     base = (F.when(reset_set, F.col("_reset_value"))
@@ -118,7 +122,7 @@ def cart_state(commands: DataFrame) -> DataFrame:
     summed = (base_num + F.coalesce("_inc", F.lit(0))).cast("string")
     value = F.when((F.coalesce("_n_inc", F.lit(0)) > 0) & base_num.isNotNull(), summed) \
         .otherwise(base)
-    return s.filter(present).select("key", "field", value.alias("value")) \
+    return s.filter(present).select("_k.key", "_k.field", value.alias("value")) \
         .filter(F.col("value").isNotNull())
 
 
@@ -258,24 +262,34 @@ def set_algebra(commands: DataFrame, a: str | None = None, b: str | None = None)
 
 # --------------------------------------------------------------------- sorted sets
 
+# Sorted-set write kinds, as numbers so aggregation buffers stay fixed-width.
+_ZADD, _ZREM, _ZINCRBY = 1, 2, 3
+
+
 def leaderboard_scores(commands: DataFrame) -> DataFrame:
     """Score of every present board member after ZADD (set), ZINCRBY (add, absent
-    counting 0) and ZREM (remove)."""
-    w = writes(commands, "board:").select("key", F.col("field").alias("member"), "seq", "op",
-                                          "score")
-    keys = ["key", "member"]
-    is_reset = F.col("op").isin("ZADD", "ZREM")
-    resets = w.groupBy(*keys).agg(
-        F.max(F.when(is_reset, F.col("seq"))).alias("_reset_seq"),
-        F.max_by("op", F.when(is_reset, F.col("seq"))).alias("_reset_op"),
-        F.max_by("score", F.when(is_reset, F.col("seq"))).alias("_reset_score"))
-    incs = _after(w.filter((F.col("op") == "ZINCRBY") & F.col("score").isNotNull()),
-                  resets, keys)
-    added = incs.groupBy(*keys).agg(F.sum("score").alias("_inc"))
-    s = _join(resets, added, keys, "left")
-    present = (F.col("_reset_op") == "ZADD") | F.col("_inc").isNotNull()
-    base = F.when(F.col("_reset_op") == "ZADD", F.col("_reset_score")).otherwise(F.lit(0.0))
-    return s.filter(present).select(F.col("key").alias("board"), "member",
+    counting 0) and ZREM (remove).
+
+    The last reset (ZADD or ZREM) per member and the increments after it are found
+    with hash aggregations over numeric buffers; repeated increments collapse in a
+    (board, member, seq) aggregation before they are summed.
+    """
+    kind = (F.when(F.col("op") == "ZADD", F.lit(_ZADD)).when(F.col("op") == "ZREM", F.lit(_ZREM))
+             .when(F.col("op") == "ZINCRBY", F.lit(_ZINCRBY)))
+    w = (writes(commands, "board:", dedupe=False)
+         .select(F.struct(F.col("key").alias("board"), F.col("field").alias("member")).alias("_k"),
+                 "seq", kind.alias("_kind"), "score")
+         .filter(F.col("_kind").isNotNull()))
+    resets = w.filter(F.col("_kind") != _ZINCRBY).groupBy("_k").agg(
+        F.max("seq").alias("_reset_seq"), F.max_by("_kind", "seq").alias("_reset_kind"),
+        F.max_by("score", "seq").alias("_reset_score"))
+    incs = (w.filter((F.col("_kind") == _ZINCRBY) & F.col("score").isNotNull())
+             .groupBy("_k", "seq").agg(F.max("score").alias("score")))
+    added = _after(incs, resets).groupBy("_k").agg(F.sum("score").alias("_inc"))
+    s = resets.join(added, "_k", "full")
+    present = (F.col("_reset_kind") == _ZADD) | F.col("_inc").isNotNull()
+    base = F.when(F.col("_reset_kind") == _ZADD, F.col("_reset_score")).otherwise(F.lit(0.0))
+    return s.filter(present).select("_k.board", "_k.member",
                                     (base + F.coalesce("_inc", F.lit(0.0))).alias("score"))
 
 
