@@ -37,11 +37,12 @@ def range_overlaps(ranges: DataFrame) -> DataFrame:
     Two ranges overlap exactly when one's start lies inside the other, so each range
     start is joined as a point against all ranges.
     """
-    r = ranges.filter(F.col("lo") <= F.col("hi")).select(
-        F.monotonically_increasing_id().alias("_rid"), "start_ip", "lo", "hi")
-    starts = r.select(F.col("_rid").alias("_pid"), F.col("start_ip").alias("_pstart"),
-                      F.col("lo").alias("_point"))
-    hits = range_join(starts, r, "_point", how="inner").filter(F.col("_pid") != F.col("_rid"))
+    r = ranges.filter(F.col("lo") <= F.col("hi")).select("start_ip", "lo", "hi")
+    starts = r.select(F.col("start_ip").alias("_pstart"), F.col("lo").alias("_plo"),
+                      F.col("hi").alias("_phi"), F.col("lo").alias("_point"))
+    hits = range_join(starts, r, "_point", how="inner").filter(
+        (F.col("_pstart") != F.col("start_ip")) | (F.col("_plo") != F.col("lo"))
+        | (F.col("_phi") != F.col("hi")))
     one_way = hits.select(F.col("_pstart").alias("a"), F.col("start_ip").alias("b"))
     both = one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return both.distinct().select(F.col("a").alias("start_ip"), F.col("b").alias("other_start_ip"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.columns import ipv4_number, url_host, word_tokens
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.range_join import interval_buckets
 from tidewater.plans.text import word_counts
 
@@ -73,8 +74,8 @@ def host_hits_stream(log: DataFrame) -> DataFrame:
 def region_hits_stream(log: DataFrame, ranges: DataFrame, bits: int = 16) -> DataFrame:
     """Running requests per province: a stream-static bucketed range join against the
     (broadcast) range table, misses labelled 'unknown'."""
-    buckets = F.broadcast(interval_buckets(ranges.filter(F.col("lo") <= F.col("hi"))
-                                           .select("lo", "hi", "province"), bits=bits))
+    buckets = broadcast_if_small(interval_buckets(ranges.filter(F.col("lo") <= F.col("hi"))
+                                                  .select("lo", "hi", "province"), bits=bits))
     pts = log.select(ipv4_number("client_ip").alias("ip_num")).withColumn(
         "_pbucket", F.shiftright("ip_num", bits))
     cond = ((pts["_pbucket"] == buckets["_bucket"]) & (pts["ip_num"] >= buckets["lo"])
