@@ -132,7 +132,7 @@ def ip_ranges_validate_job(spark, root):
     return ip_ranges_validate(_ranges(spark, root))
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 
 IP_NUM_SQL = """CASE WHEN regexp_full_match(client_ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
    AND list_max(list_transform(string_split(client_ip, '.'), lambda x: CAST(x AS INTEGER))) <= 255

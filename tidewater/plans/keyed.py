@@ -383,7 +383,7 @@ def leaderboard_score_band_job(spark, root):
     return leaderboard_score_band(_commands(spark, root))
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 
 _INT_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
 

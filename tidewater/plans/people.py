@@ -88,7 +88,7 @@ def snapshot_roundtrip_job(spark, root):
     return snapshot_roundtrip(_people(spark, root), new_run_dir(spark, "snapshot"))
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 
 PEOPLE_SHORTLIST_SQL = """
 WITH r AS (SELECT *, row_number() OVER (ORDER BY age DESC, id) AS rank FROM people

@@ -196,7 +196,7 @@ def station_visitors_job(spark, root):
     return station_visitors(_presence(spark, root))
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 
 _PAIRS_SQL = """
 WITH ev AS (SELECT phone, station, ts, flag = 1 AS is_enter FROM presence

@@ -153,7 +153,7 @@ def sequence_file_export_job(spark, root):
     return read_sequence_file(spark, out)
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 
 # Tokens: DuckDB's string_split keeps every empty token, so trailing spaces are
 # removed first; an empty line stays one empty token and a blank-only line none.

@@ -434,7 +434,7 @@ def relayout_table_job(spark, root):
     return spark.read.schema(SCHEMAS["access_log"]).parquet(out)
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 # Independent statements of what the jobs above return, over tables registered
 # under their own names; the tests compare each job with its statement.
 

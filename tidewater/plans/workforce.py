@@ -114,7 +114,7 @@ def employee_dedupe_job(spark, root):
     return employee_dedupe(_emp(spark, root))
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 
 DEPARTMENT_STATS_SQL = """
 SELECT d.name AS department, e.gender, avg(e.salary) AS avg_salary, avg(e.age) AS avg_age,

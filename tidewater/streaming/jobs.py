@@ -199,7 +199,7 @@ def leaderboard_batch_update(board: str, state_dir: str, top_dir: str, k: int =
     return update
 
 
-# --------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ expected results as DuckDB SQL (for tests)
 # Final tables of the streams, stated over the whole input tables.
 
 _MESSAGES_ONCE_SQL = """
