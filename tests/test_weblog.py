@@ -31,3 +31,59 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, job, sql):
     root = f"{data_root}/{folder}"
     assert_same(job(spark, root), sql, root, ["access_log"])
+
+
+def test_relayout_keeps_rows_and_hosts_together(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.columns import url_host
+
+    log = W._log(spark, f"{data_root}/sf0.01")
+    out = W.relayout_by_host(log, str(tmp_path / "parts"), parts=5)
+    files = [f for f in os.listdir(out) if f.endswith(".parquet")]
+    assert 0 < len(files) <= 5
+    back = spark.read.parquet(out)
+    assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
+    per_host = (back.withColumn("f", F.input_file_name()).groupBy(url_host("url").alias("h"))
+                    .agg(F.countDistinct("f").alias("files")))
+    assert per_host.filter("files > 1").count() == 0
+
+
+def test_ingest_counts_add_up(spark, data_root, tmp_path):
+    log = W._log(spark, f"{data_root}/odd")
+    result = W.ingest_access_log(log, str(tmp_path / "ingest"))
+    assert result["passed"] + result["quarantined"] == log.count()
+    bad = spark.read.parquet(result["quarantine"])
+    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"bad_ts", "no_host"}
+
+
+def test_samples_are_seeded_and_sized(spark, data_root):
+    log = W._log(spark, f"{data_root}/sf0.01")
+    n = log.count()
+    a = W.sample_access_log(log.repartition(3), 0.1, seed=3)
+    b = W.sample_access_log(log.coalesce(1), 0.1, seed=3)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    k = a.count()
+    assert abs(k - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
+    exact = W.sample_exact_rows(log, 500, seed=3)
+    assert exact.count() == 500 and exact.exceptAll(log).count() == 0
+    assert W.sample_exact_rows(log.repartition(5), 500, seed=3).exceptAll(exact).count() == 0
+
+
+def test_approximations_within_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+
+    log = W._log(spark, f"{data_root}/sf0.01")
+    est = {r.host: r.est_visitors for r in W.approx_unique_visitors_per_host(log).collect()}
+    exact = {r.host: r.v for r in log.withColumn("host", W.url_host("url"))
+             .filter("host IS NOT NULL AND visitor_id IS NOT NULL").groupBy("host")
+             .agg(F.countDistinct("visitor_id").alias("v")).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[h] - exact[h]) <= max(0.05 * exact[h], 10) for h in exact)
+    n = log.count()
+    top = {r.url: r.est_hits for r in W.approx_top_urls(log).collect()}
+    hits = {r.url: r.hits for r in W.url_hits(log).collect()}
+    assert all(u in top for u, h in hits.items() if h >= 0.01 * n)
+    assert all(hits[u] >= 0.005 * n and abs(top[u] - hits[u]) <= 0.001 * n for u in top)
