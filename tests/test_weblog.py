@@ -87,3 +87,26 @@ def test_approximations_within_bounds(spark, data_root):
     hits = {r.url: r.hits for r in W.url_hits(log).collect()}
     assert all(u in top for u, h in hits.items() if h >= 0.01 * n)
     assert all(hits[u] >= 0.005 * n and abs(top[u] - hits[u]) <= 0.001 * n for u in top)
+
+
+def test_top_three_known_answer_with_fourth_url_and_tie(spark):
+    # Made-up log: per host page counts, plus a fourth page and a tie at the cut.
+    counts = {
+        "ui": {"video": 37, "course": 26, "teacher": 23, "extra": 23},
+        "h5": {"course": 47, "teacher": 17, "video": 11},
+        "bigdata": {"video": 47, "teacher": 46, "course": 25, "misc": 3},
+        "android": {"video": 5},
+    }
+    rows = [("20260301000000", f"http://{h}.site.test/{p}.html")
+            for h, pages in counts.items() for p, n in pages.items() for _ in range(n)]
+    log = spark.createDataFrame(rows, "ts string, url string")
+    got = sorted((r.host, r["rank"], r.url.split("/")[-1], r.hits)
+                 for r in W.top_urls_per_host(log).collect())
+    assert got == sorted([
+        ("ui.site.test", 1, "video.html", 37), ("ui.site.test", 2, "course.html", 26),
+        ("ui.site.test", 3, "extra.html", 23),
+        ("h5.site.test", 1, "course.html", 47), ("h5.site.test", 2, "teacher.html", 17),
+        ("h5.site.test", 3, "video.html", 11),
+        ("bigdata.site.test", 1, "video.html", 47), ("bigdata.site.test", 2, "teacher.html", 46),
+        ("bigdata.site.test", 3, "course.html", 25),
+        ("android.site.test", 1, "video.html", 5)])
