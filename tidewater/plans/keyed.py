@@ -170,61 +170,77 @@ def ordered_history(commands: DataFrame, start: int = 0, stop: int = -1) -> Data
 HISTORY_SCHEMA = "key string, pos bigint, value string"
 
 
-def _replay_list(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one list key's writes in seq order (LPUSH, RPUSH, LPOP, RPOP, LREM)."""
-    from collections import deque
-
-    items: deque = deque()
-    for op, field, value in pdf.sort_values("seq")[["op", "field", "value"]].itertuples(index=False):
-        if op == "LPUSH":
-            items.appendleft(value)
-        elif op == "RPUSH":
-            items.append(value)
-        elif op == "LPOP":
-            if items:
-                items.popleft()
-        elif op == "RPOP":
-            if items:
-                items.pop()
-        elif op == "LREM":
-            try:
-                count = int(str(field).strip())
-            except ValueError:
-                continue
-            cur = list(items)
-            if count == 0:
-                cur = [x for x in cur if x != value]
-            elif count > 0:
-                out, left = [], count
-                for x in cur:
-                    if left and x == value:
-                        left -= 1
-                        continue
-                    out.append(x)
-                cur = out
-            else:
-                out, left = [], -count
-                for x in reversed(cur):
-                    if left and x == value:
-                        left -= 1
-                        continue
-                    out.append(x)
-                cur = out[::-1]
-            items = deque(cur)
-    key = pdf["key"].iloc[0]
+def _apply_list_write(items, op, field, value):
+    """Apply one list write to a deque in place (LPUSH, RPUSH, LPOP, RPOP, LREM)."""
+    if op == "LPUSH":
+        items.appendleft(value)
+    elif op == "RPUSH":
+        items.append(value)
+    elif op == "LPOP":
+        if items:
+            items.popleft()
+    elif op == "RPOP":
+        if items:
+            items.pop()
+    elif op == "LREM":
+        try:
+            count = int(str(field).strip())
+        except ValueError:
+            return items
+        hits = [i for i, x in enumerate(items) if x == value]
+        if count > 0:
+            hits = hits[:count]
+        elif count < 0:
+            hits = hits[count:]
+        if hits:
+            drop = set(hits)
+            kept = [x for i, x in enumerate(items) if i not in drop]
+            items.clear()
+            items.extend(kept)
+    return items
+
+
+def _list_rows(key, items) -> pd.DataFrame:
     return pd.DataFrame({"key": pd.Series([key] * len(items), dtype=object),
                          "pos": pd.Series(range(len(items)), dtype="int64"),
                          "value": pd.Series(list(items), dtype=object)})
 
 
+def _replay_sorted_lists(batches):
+    """Replay list writes arriving sorted by (key, seq), one key after another.
+
+    Only the current key's list is held; a repeated delivery (same seq as the row
+    before) is skipped.
+    """
+    from collections import deque
+
+    cur_key, last_seq, items = None, None, deque()
+    for pdf in batches:
+        for key, seq, op, field, value in pdf[["key", "seq", "op", "field", "value"]].itertuples(
+                index=False):
+            if key != cur_key:
+                if cur_key is not None and items:
+                    yield _list_rows(cur_key, items)
+                cur_key, last_seq, items = key, None, deque()
+            if seq == last_seq:
+                continue
+            last_seq = seq
+            _apply_list_write(items, op, field, value)
+    if cur_key is not None and items:
+        yield _list_rows(cur_key, items)
+
+
 def history_trim(commands: DataFrame) -> DataFrame:
     """Final list per key after pushes, pops from either end and LREM removals.
 
     Pops and removals depend on the list's exact state at each write, so each key's
-    writes are replayed in order by a grouped pandas function (one key per call).
+    writes are replayed in seq order: rows are hash-partitioned by key and sorted
+    within partitions, then streamed through a pandas iterator that holds only the
+    current key's list (never a key's whole write log).
     """
-    w = writes(commands, "hist:").select("key", "seq", "op", "field", "value")
-    return w.groupBy("key").applyInPandas(_replay_list, HISTORY_SCHEMA)
+    w = writes(commands, "hist:", dedupe=False).select("key", "seq", "op", "field", "value")
+    ordered = w.repartition("key").sortWithinPartitions("key", "seq")
+    return ordered.mapInPandas(_replay_sorted_lists, HISTORY_SCHEMA)
 
 
 # ----------------------------------------------------------------------------- sets
