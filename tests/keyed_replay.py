@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-_INT = re.compile(r"^[+-]?[0-9]+$")
+_INT = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 def _int(v):

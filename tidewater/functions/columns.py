@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 _HOST_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?([^/:?#]*)"
 
 # A dotted IPv4 address: four decimal numbers, nothing around them.
-_IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 # One document term: a single Han character, or a maximal run of other letters/digits.
 DOC_TERM_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
-# Signed decimal integer text.
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Signed decimal integer text.  Patterns end in \z: "$" would also match before a
+# trailing newline.
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(c) -> Column:
@@ -58,7 +59,7 @@ def packed_time(packed) -> Column:
     """
     text = _c(packed).cast("string")
     # make_timestamp rolls second 60 into the next minute; a real time stops at 59.
-    ok = text.rlike(r"^[0-9]{14}$") & (F.substring(text, 13, 2) < F.lit("60"))
+    ok = text.rlike(r"^[0-9]{14}\z") & (F.substring(text, 13, 2) < F.lit("60"))
 
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")

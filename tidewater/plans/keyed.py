@@ -18,7 +18,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.columns import integer_text
 from tidewater.operators.ranking import positions, top_n_per_group
@@ -105,8 +104,10 @@ def cart_state(commands: DataFrame) -> DataFrame:
         F.max_by("op", F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq"))).alias("_reset_op"),
         F.max_by("value", F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq")))
         .alias("_reset_value"))
-    later = _after(w.filter(F.col("op").isin("HSETNX", "HINCRBY")), resets)
     inc = integer_text("value")
+    # An HINCRBY with a non-integer argument is rejected and leaves the field as it was.
+    effective = (F.col("op") == "HSETNX") | ((F.col("op") == "HINCRBY") & inc.isNotNull())
+    later = _after(w.filter(effective), resets)
     tail = later.groupBy("_k").agg(
         F.min_by("op", "seq").alias("_first_op"), F.min_by("value", "seq").alias("_first_value"),
         F.sum(F.when(F.col("op") == "HINCRBY", inc)).alias("_inc"),

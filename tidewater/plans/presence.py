@@ -137,9 +137,9 @@ def validate_presence(raw: DataFrame) -> DataFrame:
     ts_text = F.col("ts").cast("string")
     event_time = packed_time(ts_text)
     flag = F.col("flag").cast("string").try_cast("int")
-    reason = (F.when(~F.coalesce(F.col("phone").rlike(r"^[0-9]{11}$"), F.lit(False)), "bad_phone")
+    reason = (F.when(~F.coalesce(F.col("phone").rlike(r"^[0-9]{11}\z"), F.lit(False)), "bad_phone")
                .when(event_time.isNull(), "bad_ts")
-               .when(~F.coalesce(F.col("station").rlike(r"^[0-9A-Fa-f]{32}$"), F.lit(False)),
+               .when(~F.coalesce(F.col("station").rlike(r"^[0-9A-Fa-f]{32}\z"), F.lit(False)),
                      "bad_station")
                .when(flag.isNull(), "bad_flag"))
     return raw.select("*", event_time.alias("_event_time"), flag.alias("_flag"),

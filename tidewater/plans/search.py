@@ -8,7 +8,6 @@ bounded by the query text, so broadcasting them is safe.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators.joins import broadcast_if_small, cogroup
 from tidewater.operators.ranking import top_n_per_group
