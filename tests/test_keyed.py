@@ -84,3 +84,37 @@ def test_set_algebra_known_answer(spark):
     got = sorted(tuple(r) for r in K.set_algebra(cmds).collect())
     assert got == sorted([("union", "x"), ("union", "y"), ("union", "w"), ("intersect", "y"),
                           ("a_minus_b", "x"), ("b_minus_a", "w")])
+
+
+def _cmds(spark, rows):
+    return spark.createDataFrame(
+        [(s, None, k, o, f, v, sc) for s, k, o, f, v, sc in rows],
+        "seq bigint, ts timestamp, key string, op string, field string, value string, score double")
+
+
+def test_cart_edge_cases(spark):
+    # Made-up hash writes: a rejected increment does not create the field.
+    rows = [(1, "cart:1", "HINCRBY", "a", "x", None), (2, "cart:1", "HSETNX", "a", "7", None),
+            (3, "cart:1", "HINCRBY", "a", "3", None), (4, "cart:1", "HSETNX", "a", "1", None),
+            (5, "cart:1", "HSET", "b", "q", None), (6, "cart:1", "HINCRBY", "b", "2", None),
+            (7, "cart:1", "hincrby", "c", "-4", None), (8, "cart:1", "HDEL", "d", None, None),
+            (9, "cart:1", "HSET", "e", "5", None), (10, "cart:1", "HDEL", "e", None, None),
+            (11, "cart:1", "HSETNX", "e", "6", None), (11, "cart:1", "HSETNX", "e", "6", None)]
+    got = {(r.key, r.field): r.value for r in K.cart_state(_cmds(spark, rows)).collect()}
+    assert got == {("cart:1", "a"): "10", ("cart:1", "b"): "q", ("cart:1", "c"): "-4",
+                   ("cart:1", "e"): "6"}
+    assert got == R.carts([dict(zip(["seq", "ts", "key", "op", "field", "value", "score"],
+                                    (s, None, k, o, f, v, sc))) for s, k, o, f, v, sc in rows])
+
+
+def test_counter_and_board_edge_cases(spark):
+    rows = [(1, "cnt:a", "INCR", None, None, None), (2, "cnt:a", "SET", None, "n/a", None),
+            (3, "cnt:a", "INCRBY", None, "+5", None), (3, "cnt:a", "INCRBY", None, "+5", None),
+            (4, "cnt:b", "DECRBY", None, "x", None),
+            (5, "board:z", "ZINCRBY", "m", None, 2.0), (6, "board:z", "ZREM", "m", None, None),
+            (7, "board:z", "ZINCRBY", "m", None, 1.5), (8, "board:z", "ZADD", "n", None, 4.0),
+            (9, "board:z", "zrem", "n", None, None)]
+    got = {r.key: (r.balance, r.applied) for r in K.counter_balance(_cmds(spark, rows)).collect()}
+    assert got == {"cnt:a": (6, 2), "cnt:b": (0, 0)}
+    scores = {(r.board, r.member): r.score for r in K.leaderboard_scores(_cmds(spark, rows)).collect()}
+    assert scores == {("board:z", "m"): 1.5}
