@@ -87,3 +87,37 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Colu
 def sort_within_groups(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Each key's rows together in one partition, sorted locally (no global sort)."""
     return df.repartition(key).sortWithinPartitions(key, *order)
+
+
+def key_by(df: DataFrame, expr: Column, name: str = "key") -> DataFrame:
+    """Add a derived key column (for example ``F.length("word")``)."""
+    return df.withColumn(name, expr)
+
+
+def flatten_tokens(df: DataFrame, lines: str, sep: str = " ", name: str = "token") -> DataFrame:
+    """Rows holding arrays of lines become one row per token of every line."""
+    return df.select(F.explode(F.flatten(F.transform(lines, lambda s: F.split(s, sep)))).alias(name))
+
+
+def flat_map_values(df: DataFrame, key: str, values: Column, name: str = "value") -> DataFrame:
+    """One row per produced value, repeating the key."""
+    return df.select(key, F.explode(values).alias(name))
+
+
+def stamp_run_time(df: DataFrame, as_of=None) -> DataFrame:
+    """Add the run date and time; ``as_of`` fixes both for repeatable runs."""
+    if as_of is None:
+        return df.withColumn("run_date", F.current_date()).withColumn("run_time",
+                                                                      F.current_timestamp())
+    ts = F.lit(as_of).cast("timestamp")
+    return df.withColumn("run_date", ts.cast("date")).withColumn("run_time", ts)
+
+
+def format_rows(df: DataFrame, template: str, *cols: str, name: str = "line") -> DataFrame:
+    """Render each row with a printf-style template."""
+    return df.select(F.format_string(template, *[F.col(c) for c in cols]).alias(name))
+
+
+def count_by_value(df: DataFrame) -> DataFrame:
+    """Rows per whole record (nulls compare equal)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("count"))
