@@ -109,6 +109,21 @@ def daily_station_dwell(presence: DataFrame) -> DataFrame:
         F.sum("seconds").cast("long").alias("seconds"))
 
 
+def station_hourly_occupancy(presence: DataFrame) -> DataFrame:
+    """Distinct phones and visits present at each station in each UTC hour.
+
+    A paired visit is present in every hour from its enter hour to the hour of its
+    leave time (both included); each visit expands to the hours it spans.
+    """
+    pairs = visit_pairs(presence)
+    start = F.date_trunc("hour", packed_time("enter_ts"))
+    end = F.date_trunc("hour", packed_time("leave_ts"))
+    hours = pairs.select("station", "phone", F.explode(
+        F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return hours.groupBy("station", "hour").agg(F.countDistinct("phone").alias("phones"),
+                                                F.count(F.lit(1)).alias("visits"))
+
+
 def unknown_station_events(presence: DataFrame, stations: DataFrame) -> DataFrame:
     """Events and distinct phones per station value missing from the station table."""
     known = broadcast_if_small(stations.select("station"))
@@ -188,6 +203,10 @@ def daily_station_dwell_job(spark, root):
     return daily_station_dwell(_presence(spark, root))
 
 
+def station_hourly_occupancy_job(spark, root):
+    return station_hourly_occupancy(_presence(spark, root))
+
+
 def unknown_station_events_job(spark, root):
     return unknown_station_events(_presence(spark, root), _stations(spark, root))
 
@@ -263,3 +282,14 @@ WHERE regexp_full_match(phone, '[0-9]{11}') AND regexp_full_match(station, '[0-9
   AND flag IS NOT NULL AND regexp_full_match(CAST(ts AS VARCHAR), '[0-9]{14}')
   AND try_strptime(CAST(ts AS VARCHAR), '%Y%m%d%H%M%S') IS NOT NULL
 """
+
+STATION_HOURLY_OCCUPANCY_SQL = f"""
+WITH p AS ({_PAIRS_SQL}),
+h AS (SELECT station, phone,
+             unnest(generate_series(
+               date_trunc('hour', strptime(CAST(enter_ts AS VARCHAR), '%Y%m%d%H%M%S')),
+               date_trunc('hour', strptime(CAST(leave_ts AS VARCHAR), '%Y%m%d%H%M%S')),
+               INTERVAL 1 HOUR)) AS hour
+      FROM p)
+SELECT station, hour, count(DISTINCT phone) AS phones, count(*) AS visits FROM h GROUP BY 1, 2
+"""
