@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tidewater.functions.columns import unit_interval_hash
 from tidewater.operators.ranking import positions, top_n_per_group
 from tidewater.session import new_run_dir
+from tidewater.sinks.files import append_json, write_snapshot
 from tidewater.sources.tables import SCHEMAS, read_table
 
 PERSON_SCHEMA = SCHEMAS["people"]
@@ -26,12 +27,6 @@ def people_shortlist(people: DataFrame, min_face: int = 80, k: int = 10) -> Data
     return ranked.select(F.col("rank").cast("int").alias("rank"), "id", "name", "age", "face")
 
 
-def append_json_lines(df: DataFrame, out_dir: str) -> str:
-    """Append rows as JSON lines to a folder."""
-    df.write.mode("append").json(out_dir)
-    return out_dir
-
-
 def people_ranking(people: DataFrame) -> DataFrame:
     """Two total orders over all people, each a distributed dense numbering:
     rank_a by face asc, age desc, id; rank_b by face desc, age desc, id (nulls last)."""
@@ -59,7 +54,7 @@ def random_column(people: DataFrame, seed: int = 42) -> DataFrame:
 
 def snapshot_roundtrip(people: DataFrame, out_dir: str) -> DataFrame:
     """Save a typed snapshot to a new folder and reload it with the same schema."""
-    people.write.mode("errorifexists").parquet(out_dir)
+    write_snapshot(people, out_dir)
     return people.sparkSession.read.schema(people.schema).parquet(out_dir)
 
 
@@ -67,7 +62,7 @@ def snapshot_roundtrip(people: DataFrame, out_dir: str) -> DataFrame:
 
 def people_shortlist_job(spark, root):
     """The shortlist, appended as JSON lines to a new folder and returned as read back."""
-    out = append_json_lines(people_shortlist(_people(spark, root)),
+    out = append_json(people_shortlist(_people(spark, root)),
                             new_run_dir(spark, "people_shortlist"))
     return (spark.read.schema("rank int, id bigint, name string, age int, face int").json(out))
 
