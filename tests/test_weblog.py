@@ -23,6 +23,7 @@ CASES = [
     ("status_breakdown", W.status_breakdown_job, W.STATUS_BREAKDOWN_SQL),
     ("referer_hosts", W.referer_hosts_job, W.REFERER_HOSTS_SQL),
     ("visitor_sessions", W.visitor_sessions_job, W.VISITOR_SESSIONS_SQL),
+    ("url_error_rates", W.url_error_rates_job, W.URL_ERROR_RATES_SQL),
 ]
 
 

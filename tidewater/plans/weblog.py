@@ -303,6 +303,19 @@ def visitor_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.avg("_n").alias("avg_requests"), F.sum(span).cast("long").alias("session_seconds"))
 
 
+def url_error_rates(log: DataFrame, floor: int = 10) -> DataFrame:
+    """Per URL and event hour with at least ``floor`` clean requests: requests, 4xx and
+    5xx responses and the share of both among all requests."""
+    status = F.col("status")
+    agg = (_counted(log).groupBy("url", "hour")
+           .agg(F.count(F.lit(1)).alias("requests"),
+                F.count_if(status.between(400, 499)).alias("client_errors"),
+                F.count_if(status.between(500, 599)).alias("server_errors")))
+    return (agg.filter(F.col("requests") >= floor)
+               .withColumn("error_share", (F.col("client_errors") + F.col("server_errors"))
+                           / F.col("requests")))
+
+
 # ----------------------------------------------------------------- written outputs
 
 def host_report(log: DataFrame) -> DataFrame:
@@ -415,6 +428,10 @@ def visitor_sessions_job(spark, root):
     return visitor_sessions(_log(spark, root))
 
 
+def url_error_rates_job(spark, root):
+    return url_error_rates(_log(spark, root))
+
+
 def access_log_ingest_job(spark, root):
     """Validate and type the log, write clean and quarantined rows, return the clean
     table as written."""
@@ -607,3 +624,13 @@ SELECT visitor_id, count(*) AS sessions, sum(n) AS requests, avg(n) AS avg_reque
        CAST(sum(span) AS BIGINT) AS session_seconds
 FROM g GROUP BY 1
 """
+
+URL_ERROR_RATES_SQL = f"""
+WITH c AS (SELECT {EVENT_TIME_SQL} AS event_time, {HOST_SQL} AS host, url, status
+           FROM access_log),
+a AS (SELECT url, date_trunc('hour', event_time) AS hour, count(*) AS requests,
+             count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+             count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
+      FROM c WHERE event_time IS NOT NULL AND host IS NOT NULL GROUP BY 1, 2)
+SELECT *, (client_errors + server_errors) / requests AS error_share FROM a WHERE requests >= 10
+"""
