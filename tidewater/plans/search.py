@@ -97,12 +97,18 @@ def search_results(docs: DataFrame, terms: DataFrame, q: str, start: int = 0,
         "title", "author", "views")
 
 
-# --------------------------------------------------------------------- job defaults
-# Default queries for the registered search jobs.
-DEFAULT_QUERY = "briulqua café 中"
-DEFAULT_TERM = "briulqua"
-DEFAULT_PATTERN = "bri*a"
-DEFAULT_FUZZY = "briulqa"
+# ------------------------------------------------------------------------------ jobs
+# The registered jobs search for the corpus's own most common content terms, so they
+# stay meaningful on any document log.
+
+
+def common_terms(terms: DataFrame, field: str = "content", k: int = 2) -> list[str]:
+    """The ``k`` terms found in most documents of ``field`` (ties by term); a top-k,
+    so only k short strings reach the driver."""
+    df = (terms.filter(F.col("field") == field).groupBy("term")
+               .agg(F.count(F.lit(1)).alias("_docs"))
+               .orderBy(F.desc("_docs"), F.asc("term")).limit(k))
+    return [r.term for r in df.collect()]
 
 
 def _terms(spark, root):
@@ -110,21 +116,30 @@ def _terms(spark, root):
 
 
 def search_all_fields_job(spark, root):
-    return search_all_fields(_terms(spark, root), DEFAULT_QUERY)
+    terms = _terms(spark, root)
+    return search_all_fields(terms, " ".join(common_terms(terms)))
 
 
 def search_term_job(spark, root):
-    return search_term(_terms(spark, root), "content", DEFAULT_TERM)
+    terms = _terms(spark, root)
+    return search_term(terms, "content", (common_terms(terms, k=1) or [""])[0])
 
 
 def search_wildcard_job(spark, root):
-    return search_wildcard(_terms(spark, root), "content", DEFAULT_PATTERN)
+    """Terms sharing the most common term's first two characters."""
+    terms = _terms(spark, root)
+    top = (common_terms(terms, k=1) or [""])[0]
+    return search_wildcard(terms, "content", top[:2] + "*")
 
 
 def search_fuzzy_job(spark, root):
-    return search_fuzzy(_terms(spark, root), DEFAULT_FUZZY)
+    """Terms within two edits of the most common term with its last character dropped."""
+    terms = _terms(spark, root)
+    top = (common_terms(terms, k=1) or [""])[0]
+    return search_fuzzy(terms, top[:-1] if len(top) > 1 else top)
 
 
 def search_results_job(spark, root):
     docs = current_documents(_requests(spark, root))
-    return search_results(docs, document_terms(docs), DEFAULT_QUERY)
+    terms = document_terms(docs)
+    return search_results(docs, terms, " ".join(common_terms(terms)))
