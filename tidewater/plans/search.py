@@ -98,7 +98,7 @@ def search_results(docs: DataFrame, terms: DataFrame, q: str, start: int = 0,
 
 
 # ------------------------------------------------------------------------------ jobs
-# The registered jobs search for the corpus's own most common content terms, so they
+# The registered jobs search for the corpus's own most common title terms, so they
 # stay meaningful on any document log.
 
 
@@ -115,31 +115,38 @@ def _terms(spark, root):
     return document_terms(current_documents(_requests(spark, root)))
 
 
+def _query_terms(spark, root, k: int = 2) -> list[str]:
+    """The ``k`` commonest terms of indexed titles (ties by term): a light pass over
+    the request log that picks a query the corpus can answer."""
+    titles = (_requests(spark, root).filter(F.lower("action") == "index")
+              .select(F.explode(doc_terms_expr(F.get_json_object("body", "$.title"))).alias("term")))
+    top = (titles.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
+                 .orderBy(F.desc("_n"), F.asc("term")).limit(k))
+    return [r.term for r in top.collect()]
+
+
 def search_all_fields_job(spark, root):
-    terms = _terms(spark, root)
-    return search_all_fields(terms, " ".join(common_terms(terms)))
+    return search_all_fields(_terms(spark, root), " ".join(_query_terms(spark, root)))
 
 
 def search_term_job(spark, root):
-    terms = _terms(spark, root)
-    return search_term(terms, "content", (common_terms(terms, k=1) or [""])[0])
+    return search_term(_terms(spark, root), "content", (_query_terms(spark, root, 1) or [""])[0])
 
 
 def search_wildcard_job(spark, root):
-    """Terms sharing the most common term's first two characters."""
-    terms = _terms(spark, root)
-    top = (common_terms(terms, k=1) or [""])[0]
-    return search_wildcard(terms, "content", top[:2] + "*")
+    """Terms sharing the commonest title term's first two characters."""
+    top = (_query_terms(spark, root, 1) or [""])[0]
+    return search_wildcard(_terms(spark, root), "content", top[:2] + "*")
 
 
 def search_fuzzy_job(spark, root):
-    """Terms within two edits of the most common term with its last character dropped."""
-    terms = _terms(spark, root)
-    top = (common_terms(terms, k=1) or [""])[0]
-    return search_fuzzy(terms, top[:-1] if len(top) > 1 else top)
+    """Terms within two edits of the commonest title term with its last character
+    dropped."""
+    top = (_query_terms(spark, root, 1) or [""])[0]
+    return search_fuzzy(_terms(spark, root), top[:-1] if len(top) > 1 else top)
 
 
 def search_results_job(spark, root):
     docs = current_documents(_requests(spark, root))
     terms = document_terms(docs)
-    return search_results(docs, terms, " ".join(common_terms(terms)))
+    return search_results(docs, terms, " ".join(_query_terms(spark, root)))
