@@ -132,11 +132,12 @@ def histogram(code: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def train(features: np.ndarray, likely: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic scorer for soft labels, by gradient steps with momentum."""
-    weights, bias = np.zeros(features.shape[1]), 0.0
+    weights, bias = np.zeros(features.shape[1], np.float32), 0.0
     speed, bias_speed = np.zeros_like(weights), 0.0
-    balance = np.where(likely > 0.5, 0.5 / max((likely > 0.5).sum(), 1), 0.5 / max((likely <= 0.5).sum(), 1))
+    balance = np.where(likely > 0.5, 0.5 / max((likely > 0.5).sum(), 1), 0.5 / max((likely <= 0.5).sum(), 1)).astype(np.float32)
+    likely = likely.astype(np.float32)
     for _ in range(rounds):
-        gap = (1 / (1 + np.exp(-(features @ weights + bias).clip(-30, 30))) - likely) * balance
+        gap = (1 / (1 + np.exp(-(features @ weights + np.float32(bias)).clip(-30, 30))) - likely) * balance
         speed = 0.9 * speed - 4.0 * (features.T @ gap + 1e-5 * weights)
         bias_speed = 0.9 * bias_speed - 4.0 * gap.sum()
         weights, bias = weights + speed, bias + bias_speed
