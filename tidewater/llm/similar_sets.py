@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.bitmaps import bitmap, has, position
 from tidewater.llm.components import connected_components
 from tidewater.llm.storage import stored
 from tidewater.llm.words import mix, shingle_sets, slices
@@ -24,7 +25,6 @@ SAMPLE, SMALL_SAMPLE = 8, 4     # shingles of a sample, and for small sets
 SMALL_SET = 48                  # sets around this size have samples of both kinds
 GROUP_SHINGLES = 1 << 20        # shingles that one task compares at once
 BLOCK = 32                      # sets of a block
-FILTER_BITS = 27                # bits (as a power of 2) of the map of wanted ids: 16 MB
 
 _ODD = np.random.Generator(np.random.PCG64(77)).integers(1, 2**63, SEEDS, dtype=np.uint64) | np.uint64(1)
 _STARTS = (np.arange(STARTS, dtype=np.uint64) << np.uint64(61))
@@ -120,19 +120,6 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, perc
     return found
 
 
-def id_map(ids: DataFrame, column: str) -> np.ndarray:
-    """A bit for the hash of each id, at most 2^FILTER_BITS bits whatever the number of ids."""
-    at = F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
-    rows = (ids.select((at + 1).alias("at"))
-            .groupBy(F.expr("bitmap_bucket_number(at)").alias("part"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at))").alias("bits")).collect())
-    found = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in rows:
-        bits = np.frombuffer(row.bits, np.uint8)
-        found[(row.part - 1) * len(bits):row.part * len(bits)] = bits
-    return found
-
-
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
@@ -171,18 +158,17 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         keys.join(leaders, "key").where("doc_id > leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
         .join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node"), "groups")
 
-    wanted = spark.sparkContext.broadcast(id_map(groups, "node"))
+    wanted = spark.sparkContext.broadcast(bitmap(groups.select(position("node").alias("at"))))
 
     def chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            at = batch.column("at").to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(wanted.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
+            batch = batch.filter(pa.array(has(wanted.value, batch.column("at").to_numpy(zero_copy_only=False))))
             if batch.num_rows:
                 shingles, begin = shingle_sets(batch.column("text"), shingle_words)
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": [
                     shingles[a:b].tobytes() for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]})
 
-    sets = (docs.withColumn("at", F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)))
+    sets = (docs.withColumn("at", position("doc_id"))
             .mapInArrow(chosen_sets, f"doc_id {ids}, shingles binary"))
 
     # Small groups share a task; a large one is cut into parts, and each task compares two parts.
