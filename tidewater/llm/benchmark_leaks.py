@@ -64,31 +64,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     sketches = stored(items.withColumn("rank", rank).join(sizes.withColumn("kept", kept).withColumn("wanted", wanted), "item_id")
                       .where("rank <= kept").select("item_id", "shingle", "at", "n", least.alias("least")), "sketches")
 
-    def search(texts: DataFrame, values: DataFrame) -> DataFrame:
-        """Shingles of ``texts`` that are among ``values``, or share a bit with one."""
+    texts = docs.where("doc_id is not null").select("doc_id", "text", position("doc_id").alias("at"))
+
+    def search(values: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Shingles of all texts, or of the documents ``among``, that are among ``values`` or share a bit with one."""
         shared = spark.sparkContext.broadcast(bitmap(values.select("at")))
+        chosen = among and spark.sparkContext.broadcast(bitmap(among.select(position("doc_id").alias("at"))))
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
+                if chosen:
+                    batch = batch.filter(pa.array(has(chosen.value, batch.column("at").to_numpy(zero_copy_only=False))))
                 shingles, begin = shingle_sets(batch.column("text"), shingle_words)
                 hit = has(shared.value, _place(shingles))
                 yield _rows(batch.column("doc_id"), np.append(0, np.cumsum(hit))[begin], shingle=shingles[hit].view(np.int64))
 
         return texts.mapInArrow(found, f"id {doc_type}, shingle long").withColumnRenamed("id", "doc_id")
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    likely = stored(search(texts, sketches).join(sketches, "shingle").groupBy("doc_id", "item_id")
+    likely = stored(search(sketches).join(sketches, "shingle").groupBy("doc_id", "item_id")
                     .agg(F.countDistinct("shingle").alias("hits"), F.first("least").alias("least"))
                     .where("hits >= least").select("doc_id", "item_id"), "likely")
-
-    doc_map = spark.sparkContext.broadcast(bitmap(likely.select(position("doc_id").alias("at"))))
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(has(doc_map.value, batch.column("at").to_numpy(zero_copy_only=False)))).select(["doc_id", "text"])
-
-    again = texts.withColumn("at", position("doc_id")).mapInArrow(chosen, texts.schema)
-    common = (search(again, items).join(items, "shingle").groupBy("doc_id", "item_id")
+    common = (search(items, likely).join(items, "shingle").groupBy("doc_id", "item_id")
               .agg(F.countDistinct("shingle").alias("common")))
     return (common.join(likely, ["doc_id", "item_id"]).join(sizes, "item_id")
             .where(F.col("common") * 100 >= F.col("n") * percent)

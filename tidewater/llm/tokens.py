@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import slices
 
 WORD_FILE = "word_bpe_49k.json"
-REMEMBERED = 700_000            # words whose ids a worker keeps
+REMEMBERED = 300_000            # words whose ids a worker keeps
 
 
 def default_tokenizer() -> str:
