@@ -63,20 +63,27 @@ def cells(vectors: np.ndarray) -> np.ndarray:
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of little-endian 64-bit floats as unit vectors."""
-    rows = np.stack([np.frombuffer(x, "<f8") for x in column.to_pylist()])
+    rows = [np.frombuffer(x, "<f8") for x in column.to_pylist()]
+    width = max(map(len, rows))     # longer vectors have cells of their own
+    rows = np.stack([x if len(x) == width else np.pad(x, (0, width - len(x))) for x in rows])
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def spanning_links(ids: np.ndarray, alike: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join what the square matrix ``alike`` joins, without those that add nothing."""
-    label, found = np.arange(len(ids)), []
-    for i in np.flatnonzero(np.tril(alike, -1).any(axis=1)):
-        near = np.flatnonzero(alike[i, :i])
-        for other in np.unique(label[near]):
-            if other != label[i]:
-                found.append((int(ids[i]), int(ids[near[label[near] == other][0]])))
-                label[label == other] = label[i]
+    """Links that join what the square matrix ``alike`` joins, one less than the members of each group."""
+    found = []
+    left = alike.sum(axis=1) > 1
+    while left.any():
+        ahead = [int(left.argmax())]
+        left[ahead[0]] = False
+        while ahead:
+            i = ahead.pop()
+            near = np.flatnonzero(alike[i] & left)
+            left[near] = False
+            found += [(int(ids[i]), int(j)) for j in ids[near]]
+            if left.any():
+                ahead += near.tolist()
     return found
 
 
@@ -136,10 +143,10 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
                     "vec_id": own.column("vec_id"), "cells": pa.array(list(found), pa.list_(pa.int64()))})
 
     def link(table: pa.Table) -> pa.Table:
-        found = []
+        found, ids, all_units = [], table["vec_id"].to_numpy(), unit_vectors(table["vector"])
         for own in _groups(table, "cell"):
-            units = unit_vectors(table["vector"].take(own))
-            found += spanning_links(table["vec_id"].take(own).to_numpy(), units @ units.T >= least_cosine)
+            units = all_units[own]
+            found += spanning_links(ids[own], units @ units.T >= least_cosine)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     in_cells = stored(distinct.mapInArrow(place, "vec_id long, cells array<long>")
@@ -149,15 +156,15 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     components = stored(connected_components(links).withColumnsRenamed({"node": "vec_id"}), "groups")
 
     def count(table: pa.Table) -> pa.Table:
-        ids, totals = [], []
+        ids, totals, all_units = [], [], unit_vectors(table["vector"])
+        all_ids, all_parts, all_copies = (table[c].to_numpy() for c in ("vec_id", "part", "copies"))
         for own in _groups(table, "component"):
-            part, copies = table["part"].take(own).to_numpy(), table["copies"].take(own).to_numpy()
-            units = unit_vectors(table["vector"].take(own))
+            part, copies, units = all_parts[own], all_copies[own], all_units[own]
             alike = units @ units.T >= least_cosine
             np.fill_diagonal(alike, False)
             if table["low"][0].as_py() != table["high"][0].as_py():
                 alike &= part[:, None] != part[None, :]     # pairs within a part are counted where it meets itself
-            ids.append(table["vec_id"].take(own).to_numpy())
+            ids.append(all_ids[own])
             totals.append(alike @ copies)
         return pa.table({"vec_id": np.concatenate([np.zeros(0, np.int64), *ids]), "near": np.concatenate([np.zeros(0, np.int64), *totals])})
 
