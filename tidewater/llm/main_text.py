@@ -99,16 +99,19 @@ class Page:
         flush()
 
     def features(self) -> list[list[str]]:
-        """What is known of each node: tag, name words, share of links, length and end of its text."""
+        """What is known of each node: tag, name words of its own or the nearest node around it that has
+        some, share of links, length and end of its text."""
         size, linked = self.size.copy(), self.linked.copy()
         for i in range(len(size) - 1, 0, -1):
             size[self.parent[i]] += size[i]
             linked[self.parent[i]] += linked[i]
-        out = []
+        out, around = [], []
         for i, tag in enumerate(self.tags):
             own = ["tag " + tag]
-            if self.attributes[i]:
-                own += {"name " + w for names in NAMES.findall(self.attributes[i]) for w in re.findall("[a-z]+", names.lower())}
+            names = {w for names in NAMES.findall(self.attributes[i]) for w in re.findall("[a-z]+", names.lower())} \
+                if self.attributes[i] else set()
+            own += ["name " + w for w in names] or (["in " + w for w in around[self.parent[i]]] if i else [])
+            around.append(names or (around[self.parent[i]] if i else names))
             if size[i]:
                 own.append(f"links {min(3, 4 * linked[i] // size[i])}")
             if self.size[i]:
