@@ -61,7 +61,7 @@ def carts(rows):
             inc, cur = _int(v), state.get(key, "0")
             if inc is not None and _int(cur) is not None:
                 state[key] = str(_int(cur) + inc)
-    return {k: v for k, v in state.items() if v is not None}
+    return state
 
 
 def boards(rows):

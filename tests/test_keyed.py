@@ -6,6 +6,8 @@ from tests.conftest import assert_same
 
 CASES = [
     ("latest_value", K.latest_value_job, K.LATEST_VALUE_SQL),
+    ("value_lookup", K.value_lookup_job, K.VALUE_LOOKUP_SQL),
+    ("membership_check", K.membership_check_job, K.MEMBERSHIP_CHECK_SQL),
     ("counter_balance", K.counter_balance_job, K.COUNTER_BALANCE_SQL),
     ("set_membership", K.set_membership_job, K.SET_MEMBERSHIP_SQL),
     ("leaderboard_scores", K.leaderboard_scores_job, K.LEADERBOARD_SCORES_SQL),

@@ -26,20 +26,18 @@ def _events(spark, rows):
     return spark.createDataFrame(rows, "phone string, ts bigint, station string, flag int")
 
 
-def test_two_visits_known_answer(spark):
-    # Two users over one day; seconds and packed totals worked out by hand.
+def test_visits_known_answer(spark):
+    # Made-up visits, one of them over midnight: 90 s + 600 s at P, 2 h at Q, 40 s at P.
     ev = _events(spark, [
-        ("A", 20260301082500, "X", 1), ("A", 20260301180000, "X", 0),
-        ("B", 20260301082400, "X", 1), ("B", 20260301170000, "X", 0),
-        ("A", 20260301075000, "Y", 1), ("A", 20260301081000, "Y", 0),
-        ("A", 20260301182000, "Y", 1), ("A", 20260301230000, "Y", 0),
+        ("C", 20260307120000, "P", 1), ("C", 20260307120130, "P", 0),
+        ("C", 20260307235500, "P", 1), ("C", 20260308000500, "P", 0),
+        ("C", 20260309030000, "Q", 1), ("C", 20260309050000, "Q", 0),
+        ("D", 20260310091510, "P", 1), ("D", 20260310091550, "P", 0),
     ])
     got = {(r.phone, r.station): (r.visits, r.seconds) for r in P.dwell_totals(ev).collect()}
-    assert got == {("A", "X"): (1, 34500), ("B", "X"): (1, 30960), ("A", "Y"): (2, 18000)}
-    packed = {(r.phone, r.station): r.packed_total
-              for r in P.dwell_totals_packed(ev).collect()}
-    assert packed[("A", "X")] == 97500 and packed[("B", "X")] == 87600
-    assert packed[("A", "Y")] == 54000
+    assert got == {("C", "P"): (2, 690), ("C", "Q"): (1, 7200), ("D", "P"): (1, 40)}
+    packed = {(r.phone, r.station): r.packed_total for r in P.dwell_totals_packed(ev).collect()}
+    assert packed == {("C", "P"): 130 + 765000, ("C", "Q"): 20000, ("D", "P"): 40}
 
 
 def test_unpaired_and_repeated_events_add_nothing(spark):

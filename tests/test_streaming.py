@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.sources.tables import SCHEMAS
@@ -59,3 +60,29 @@ def test_partitioned_messages_are_stable_and_non_negative(spark):
     out = J.partitioned_messages(rows, "file", "v", 3)
     assert out.filter("partition < 0 OR partition > 2").count() == 0
     assert out.groupBy("key").agg(F.countDistinct("partition").alias("p")).filter("p > 1").count() == 0
+
+
+def test_a_message_hours_late_counts_and_its_repeat_does_not(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write_batches(spark, src, [
+        [("a", 0, 0, "x", 20000)],
+        [("a", 0, 1, "x y", 1)],                    # more than five hours late
+        [("a", 0, 1, "x y", 1), ("a", 0, 2, "y", 20001)],
+    ])
+    stream = file_stream(spark, src, SCHEMAS["topic_messages"])
+    K.run_available(J.topic_word_counts_stream(stream), out, ckpt).awaitTermination()
+    got = K.latest_from_changelog(spark, out, "word string, n bigint", ["word"])
+    assert {r.word: r.n for r in got.collect()} == {"x": 2, "y": 2}
+
+
+def test_live_board_skips_redelivered_writes_and_needs_its_state(spark, tmp_path):
+    # Made-up score writes; the second batch delivers the first write again.
+    board = lambda rows: spark.createDataFrame(
+        [(s, "board:t", op, m, float(v)) for s, op, m, v in rows], "seq bigint, key string, op string, field string, score double")
+    update = J.leaderboard_batch_update("board:t", str(tmp_path / "state"), str(tmp_path / "top"))
+    update(board([(1, "ZINCRBY", "ann", 5)]), 0)
+    update(board([(1, "ZINCRBY", "ann", 5), (2, "ZINCRBY", "ann", 1)]), 1)
+    top = spark.read.parquet(str(tmp_path / "top" / "batch_id=1")).collect()
+    assert [(r.member, r.score) for r in top] == [("ann", 6.0)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        update(board([(3, "ZINCRBY", "ann", 1)]), 7)

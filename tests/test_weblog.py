@@ -93,10 +93,10 @@ def test_approximations_within_bounds(spark, data_root):
 def test_top_three_known_answer_with_fourth_url_and_tie(spark):
     # Made-up log: per host page counts, plus a fourth page and a tie at the cut.
     counts = {
-        "ui": {"video": 37, "course": 26, "teacher": 23, "extra": 23},
-        "h5": {"course": 47, "teacher": 17, "video": 11},
-        "bigdata": {"video": 47, "teacher": 46, "course": 25, "misc": 3},
-        "android": {"video": 5},
+        "maps": {"coast": 9, "hills": 6, "lakes": 4, "fens": 4},
+        "seeds": {"beans": 8, "kale": 2, "peas": 1},
+        "boats": {"ferry": 12, "barge": 10, "canoe": 7, "raft": 6},
+        "clocks": {"tower": 3},
     }
     rows = [("20260301000000", f"http://{h}.site.test/{p}.html")
             for h, pages in counts.items() for p, n in pages.items() for _ in range(n)]
@@ -104,10 +104,10 @@ def test_top_three_known_answer_with_fourth_url_and_tie(spark):
     got = sorted((r.host, r["rank"], r.url.split("/")[-1], r.hits)
                  for r in W.top_urls_per_host(log).collect())
     assert got == sorted([
-        ("ui.site.test", 1, "video.html", 37), ("ui.site.test", 2, "course.html", 26),
-        ("ui.site.test", 3, "extra.html", 23),
-        ("h5.site.test", 1, "course.html", 47), ("h5.site.test", 2, "teacher.html", 17),
-        ("h5.site.test", 3, "video.html", 11),
-        ("bigdata.site.test", 1, "video.html", 47), ("bigdata.site.test", 2, "teacher.html", 46),
-        ("bigdata.site.test", 3, "course.html", 25),
-        ("android.site.test", 1, "video.html", 5)])
+        ("maps.site.test", 1, "coast.html", 9), ("maps.site.test", 2, "hills.html", 6),
+        ("maps.site.test", 3, "fens.html", 4),
+        ("seeds.site.test", 1, "beans.html", 8), ("seeds.site.test", 2, "kale.html", 2),
+        ("seeds.site.test", 3, "peas.html", 1),
+        ("boats.site.test", 1, "ferry.html", 12), ("boats.site.test", 2, "barge.html", 10),
+        ("boats.site.test", 3, "canoe.html", 7),
+        ("clocks.site.test", 1, "tower.html", 3)])

@@ -58,6 +58,14 @@ def latest_value(commands: DataFrame) -> DataFrame:
                                    F.max("seq").alias("seq"))
 
 
+def value_lookup(commands: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The last value of each distinct key in ``wanted`` (key), with found = false and a
+    null value for keys never written."""
+    known = latest_value(commands).select("key", "value", F.lit(True).alias("_known"))
+    return (wanted.select("key").distinct().join(known, "key", "left")
+            .select("key", F.coalesce("_known", F.lit(False)).alias("found"), "value"))
+
+
 # ------------------------------------------------------------------------ counters
 
 def counter_balance(commands: DataFrame) -> DataFrame:
@@ -119,12 +127,12 @@ def cart_state(commands: DataFrame) -> DataFrame:
              .when(F.col("_first_op") == "HSETNX", F.col("_first_value")))
     # increments after a HSETNX creation exclude nothing: the creating HSETNX is not one
     present = reset_set | created
-    base_num = F.when(base.isNull(), F.lit(0)).otherwise(integer_text(base))
+    has_base = reset_set | F.coalesce(F.col("_first_op") == "HSETNX", F.lit(False))
+    base_num = F.when(F.coalesce(has_base, F.lit(False)), integer_text(base)).otherwise(F.lit(0))
     summed = (base_num + F.coalesce("_inc", F.lit(0))).cast("string")
     value = F.when((F.coalesce("_n_inc", F.lit(0)) > 0) & base_num.isNotNull(), summed) \
         .otherwise(base)
-    return s.filter(present).select("_k.key", "_k.field", value.alias("value")) \
-        .filter(F.col("value").isNotNull())
+    return s.filter(present).select("_k.key", "_k.field", value.alias("value"))
 
 
 def cart_summary(commands: DataFrame, probe: str = "sku-00001") -> DataFrame:
@@ -254,6 +262,13 @@ def set_membership(commands: DataFrame) -> DataFrame:
     return last.filter(F.col("_last") == "SADD").select("key", "member")
 
 
+def membership_check(commands: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Whether each distinct pair in ``pairs`` (key, member) is a member of its set now."""
+    present = set_membership(commands).withColumn("_present", F.lit(True))
+    return (pairs.select("key", "member").distinct().join(present, ["key", "member"], "left")
+            .select("key", "member", F.coalesce("_present", F.lit(False)).alias("is_member")))
+
+
 def set_algebra(commands: DataFrame, a: str | None = None, b: str | None = None) -> DataFrame:
     """Union, intersection and both differences of two set keys (default: the two
     largest sets, ties by key)."""
@@ -376,6 +391,21 @@ def history_trim_job(spark, root):
     return history_trim(_commands(spark, root))
 
 
+def value_lookup_job(spark, root):
+    """Look up, for every cart, the string key of the same name."""
+    commands = _commands(spark, root)
+    carts = commands.filter(F.col("key").startswith("cart:"))
+    return value_lookup(commands, carts.select(F.concat(F.lit("kv:"), F.expr("substring(key, 6)")).alias("key")))
+
+
+def membership_check_job(spark, root):
+    """Test every pair of set and member ever written, and each with a changed member."""
+    commands = _commands(spark, root)
+    written = commands.filter(F.col("key").startswith("tags:") & F.col("field").isNotNull())
+    members = F.explode(F.array("field", F.concat("field", F.lit("~"))))
+    return membership_check(commands, written.select("key", members.alias("member")))
+
+
 def set_membership_job(spark, root):
     return set_membership(_commands(spark, root))
 
@@ -409,6 +439,12 @@ SELECT key, arg_max_null(value, seq) AS value, max(seq) AS seq FROM commands
 WHERE starts_with(key, 'kv:') AND upper(op) = 'SET' GROUP BY key
 """
 
+VALUE_LOOKUP_SQL = f"""
+WITH known AS ({LATEST_VALUE_SQL}),
+wanted AS (SELECT DISTINCT 'kv:' || substr(key, 6) AS key FROM commands WHERE starts_with(key, 'cart:'))
+SELECT w.key, k.key IS NOT NULL AS found, k.value FROM wanted w LEFT JOIN known k ON w.key = k.key
+"""
+
 COUNTER_BALANCE_SQL = f"""
 WITH w AS (SELECT DISTINCT seq, key, upper(op) AS op, value FROM commands
            WHERE starts_with(key, 'cnt:')),
@@ -432,6 +468,14 @@ WHERE starts_with(key, 'tags:') AND upper(op) IN ('SADD', 'SREM')
 GROUP BY key, field HAVING upper(arg_max(op, seq)) = 'SADD'
 """
 
+MEMBERSHIP_CHECK_SQL = f"""
+WITH present AS ({SET_MEMBERSHIP_SQL}),
+written AS (SELECT DISTINCT key, field FROM commands WHERE starts_with(key, 'tags:') AND field IS NOT NULL),
+pairs AS (SELECT key, field AS member FROM written UNION SELECT key, field || '~' FROM written)
+SELECT p.key, p.member, s.key IS NOT NULL AS is_member
+FROM pairs p LEFT JOIN present s ON p.key = s.key AND p.member = s.member
+"""
+
 LEADERBOARD_SCORES_SQL = """
 WITH w AS (SELECT DISTINCT seq, key AS board, field AS member, upper(op) AS op, score
            FROM commands WHERE starts_with(key, 'board:')),

@@ -143,7 +143,7 @@ def text_export_job(spark, root):
     """Write '(word,n)' lines and return them as read back from the output folder."""
     out = write_text_lines(tuple_lines(word_count(_lines(spark, root))),
                            new_run_dir(spark, "text_export"))
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def sequence_file_export_job(spark, root):

@@ -248,9 +248,13 @@ def approx_top_urls(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_access_log(log: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Keep each row with probability ``fraction``; the choice hashes the row and the
-    seed, so it repeats on any partitioning."""
-    return log.filter(unit_interval_hash(seed, *LOG_COLUMNS) < F.lit(fraction))
+    """Keep each row with probability ``fraction``; the choice hashes the row, the seed
+    and the number of the copy, so it repeats on any partitioning and copies of a row
+    are kept independently."""
+    copies = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return (numbered.filter(unit_interval_hash(seed, *LOG_COLUMNS, "_copy") < F.lit(fraction))
+            .select(*LOG_COLUMNS))
 
 
 def sample_exact_rows(log: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame:

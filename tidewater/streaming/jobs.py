@@ -4,8 +4,8 @@ with the batch jobs, so a stream and its batch counterpart agree row for row.
 
 Stateful results run in update mode into a changelog (see ``sinks``), which
 keeps per-batch output proportional to what changed; the full-table mode is
-used only where every key must be emitted each batch.  Event-time windows and
-message de-duplication are bounded by a watermark.
+used only where every key must be emitted each batch.  Event-time windows are
+bounded by a watermark; messages are de-duplicated without one, so none is lost.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from tidewater.plans.text import word_counts
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def messages_once(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Each (topic, partition, offset) once; redeliveries within ``delay`` of event
-    time are dropped, and the de-duplication state is bounded by the watermark."""
-    return (messages.withWatermark("ts", delay)
-                    .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+def messages_once(messages: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, however late it or its repeat arrives.
+
+    The state holds the key of every message seen, so long streams want a state store
+    on disk (RocksDB)."""
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def message_text(messages: DataFrame) -> DataFrame:
@@ -53,10 +54,10 @@ def topic_word_counts_stream(messages: DataFrame, topics: list[str] | None = Non
 
 
 def windowed_word_counts_stream(messages: DataFrame, size: str = "10 seconds",
-                                slide: str | None = None, delay: str = "1 hour") -> DataFrame:
+                                slide: str | None = None, delay: str = "2 hours") -> DataFrame:
     """Word counts per event-time window of message time (tumbling when ``slide`` is
     None), each message once; state older than the watermark is dropped."""
-    text = message_text(messages_once(messages, delay))
+    text = message_text(messages_once(messages)).withWatermark("ts", delay)
     words = text.select("ts", F.explode(word_tokens("text")).alias("word"))
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
     counts = words.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
@@ -165,16 +166,16 @@ def leaderboard_batch_update(board: str, state_dir: str, top_dir: str, k: int =
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        schema = "member string, score double, present boolean, last_seq bigint"
+        prev = (spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id - 1}")
+                if batch_id > 0 else spark.createDataFrame([], schema))
+        # A write delivered again in a later batch has been applied already.
+        applied = prev.agg(F.max("last_seq")).first()[0]
+        if applied is not None:
+            batch = batch.filter(F.col("seq") > applied)
+        newest = batch.filter(F.col("key") == board).agg(F.max("seq")).first()[0]
+        last_seq = newest if newest is not None else applied
         summary = _board_summary(batch, board)
-        schema = "member string, score double, present boolean"
-        prev = None
-        if batch_id > 0:
-            try:
-                prev = spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id - 1}")
-            except Exception:
-                prev = None
-        if prev is None:
-            prev = spark.createDataFrame([], schema)
         summary = summary.withColumnRenamed("member", "_smember")
         m = prev.join(summary, F.col("member").eqNullSafe(F.col("_smember")), "full")
         member = F.coalesce(F.col("member"), F.col("_smember"))
@@ -186,7 +187,8 @@ def leaderboard_batch_update(board: str, state_dir: str, top_dir: str, k: int =
                          .otherwise(F.coalesce(F.col("present"), F.lit(False))))
         new = m.select(member.alias("member"),
                        (base_score + F.coalesce("_inc", F.lit(0.0))).alias("score"),
-                       (base_present | F.col("_inc").isNotNull()).alias("present"))
+                       (base_present | F.col("_inc").isNotNull()).alias("present"),
+                       F.lit(last_seq).cast("long").alias("last_seq"))
         new.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
         cur = spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id}")
         order = [F.desc_nulls_last("score"), F.asc_nulls_last("member")]
