@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import slices
 
 WORD_FILE = "word_bpe_49k.json"
-REMEMBERED = 300_000            # words whose ids a worker keeps
+REMEMBERED = 500_000            # words whose ids a worker keeps
 
 
 def default_tokenizer() -> str:
@@ -66,8 +66,8 @@ class WordEncoder:
         """Little-endian ids of each text in UTF-8; of a null text none."""
         split = [(t or b"").lower().replace(b"\n", b" ").split(b" ") for t in texts]
         words = set().union(*split)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > REMEMBERED:    # keep what is in use now, the common words among it
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         new = words - self.known.keys()
         if new:
             self._learn(new)
