@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tidewater.llm.words import slices
 
 WORD_FILE = "word_bpe_49k.json"
 REMEMBERED = 500_000            # words whose ids a worker keeps
+SLICE_BYTES = 8 << 20           # text encoded at once; its repeated words are looked up once
 
 
 def default_tokenizer() -> str:
@@ -29,49 +32,70 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # The same for words of small letters alone, which the tokenizer's patterns leave whole.
+        self.for_letters = Tokenizer.from_file(path)
+        self.for_letters.normalizer = normalizers.NFC()
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.stop = self._ids("\x01")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words in one text, parted by a control character that none of them has."""
-        known, width = self.known, self.dtype.itemsize
-        # A full stop or comma after a letter is always a piece of its own.
-        ended = {w for w in words if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122}
-        plain = {w[:-1] for w in ended if w[:-1] not in known} | (words - ended) | {b".", b","}
-        odd = {w for w in plain if b"\x01" in w}
-        for w in odd:
-            known[w] = self._ids(w.decode()).tobytes()
-        listed = list(plain - odd)
-        parts = [listed[a:a + 250] for a in range(0, len(listed), 250)]
-        joined = [b" \x01 ".join([*part, b""]).decode() for part in parts]
-        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+    def _learn_with(self, tokenizer, words: list[str]) -> None:
+        """Encode words in few texts, parted by a control character that none of them has."""
+        width = self.dtype.itemsize
+        parts = [words[a:a + 250] for a in range(0, len(words), 250)]
+        joined = [" \x01 ".join([*part, ""]) for part in parts]
+        for part, encoded in zip(parts, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(encoded.ids, self.dtype)
-            ends = (np.flatnonzero(ids == self.stop[0]) * width).tolist()
             data, begin = ids.tobytes(), 0
-            for w, end in zip(part, ends):
-                known[w] = data[begin:end]
+            for w, end in zip(part, (np.flatnonzero(ids == self.stop[0]) * width).tolist()):
+                self.known[w] = data[begin:end]
                 begin = end + width
-        for w in ended:
-            known[w] = known[w[:-1]] + known[w[-1:]]
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Little-endian ids of each text in UTF-8; of a null text none."""
-        split = [(t or b"").lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        words = set().union(*split)
+    def _learn(self, words: list[str]) -> None:
+        known, letters, others, ended = self.known, set(), set(), []
+        for w in words:
+            stem = w.rstrip(string.punctuation)
+            if stem.isalpha() and stem == stem.lower():
+                if stem not in known:
+                    letters.add(stem)
+                if len(stem) < len(w):      # marks after the last letter are a piece of their own
+                    ended.append((w, stem, w[len(stem):]))
+            elif "\x01" in w:
+                known[w] = self._ids(w).tobytes()
+            else:
+                others.add(w)
+        others.update(marks for _, _, marks in ended if marks not in known)
+        self._learn_with(self.for_letters, list(letters))
+        self._learn_with(self.tokenizer, list(others))
+        for w, stem, marks in ended:
+            known[w] = known[stem] + known[marks]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; of a null text none."""
+        lines = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        split = pc.split_pattern(lines.cast(pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:    # keep what is in use now, the common words among it
-            self.known = {w: self.known[w] for w in words & self.known.keys()}
-        new = words - self.known.keys()
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        self._learn([w for w in words if w not in self.known])
+        ids = list(map(self.known.__getitem__, words))
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        begin = np.cumsum(size) - size
+        at = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(size[at]))
+        taken = np.arange(ends[-1]) + np.repeat(begin[at] - ends[:-1], size[at])
+        found = np.frombuffer(b"".join(ids), self.dtype)[taken]
+        return np.split(found, ends[split.offsets.to_numpy()[1:-1]]) if len(texts) else []
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -96,8 +120,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, keep: list[str] = ()
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
         end = np.array([end_id], own.dtype).tobytes()
-        for batch in slices(batches):
-            ids = [x + end for x in own.encode(batch.column("text").cast(pa.binary()).to_pylist())]
+        for batch in slices(batches, most=SLICE_BYTES):
+            ids = [x.tobytes() + end for x in own.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array([len(x) // own.dtype.itemsize for x in ids], pa.int64()),
                  pa.array(ids, pa.binary())], names=[*columns, "n_tokens", "ids"])
