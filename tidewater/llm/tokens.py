@@ -12,12 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import slices
+from tidewater.llm.words import LOWER, slices, utf8
 
 WORD_FILE = "word_bpe_49k.json"
 REMEMBERED = 500_000            # words whose ids a worker keeps
 SLICE_BYTES = 8 << 20           # text encoded at once; its repeated words are looked up once
 
+PLAIN = LOWER.copy()
+PLAIN[0x0A] = 0x20
+# A small letter before a mark other than an apostrophe is always a border between two pieces.
+SMALL, MARK, LATIN_SMALL = np.zeros((3, 256), bool)
+SMALL[list(string.ascii_letters.encode())] = True
+MARK[list(string.punctuation.replace("'", "").encode())] = True
+LATIN_SMALL[[*range(0x9F, 0xB7), *range(0xB8, 0xC0)]] = True    # after byte C3
+
 
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -61,28 +69,27 @@ class WordEncoder:
                 begin = end + width
 
     def _learn(self, words: list[str]) -> None:
-        known, letters, others, ended = self.known, set(), set(), []
-        for w in words:
-            stem = w.rstrip(string.punctuation)
-            if stem.isalpha() and stem == stem.lower():
-                if stem not in known:
-                    letters.add(stem)
-                if len(stem) < len(w):      # marks after the last letter are a piece of their own
-                    ended.append((w, stem, w[len(stem):]))
-            elif "\x01" in w:
-                known[w] = self._ids(w).tobytes()
-            else:
-                others.add(w)
-        others.update(marks for _, _, marks in ended if marks not in known)
-        self._learn_with(self.for_letters, list(letters))
-        self._learn_with(self.tokenizer, list(others))
-        for w, stem, marks in ended:
-            known[w] = known[stem] + known[marks]
+        odd = [w for w in words if "\x01" in w]
+        letters = [w for w in words if w.isalpha() and w == w.lower()]
+        self._learn_with(self.for_letters, letters)
+        self._learn_with(self.tokenizer, list(set(words).difference(letters, odd)))
+        for w in odd:
+            self.known[w] = self._ids(w).tobytes()
+
+    @staticmethod
+    def _parted(texts: pa.Array) -> pa.Array:
+        """Texts in small letters with a space for each line feed, and before marks that follow a letter."""
+        data, offsets = utf8(texts)
+        latin = np.append(False, data[:-1] == 0xC3) & LATIN_SMALL[data]
+        border = np.flatnonzero((latin[:-1] | SMALL[data[:-1]]) & MARK[data[1:]]) + 1
+        border = border[~np.isin(border, offsets)]
+        data = np.insert(PLAIN[data], border, 0x20)
+        offsets = offsets + border.searchsorted(offsets)
+        return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; of a null text none."""
-        lines = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
-        split = pc.split_pattern(lines.cast(pa.large_string()), " ")
+        split = pc.split_pattern(self._parted(texts), " ")
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:    # keep what is in use now, the common words among it
