@@ -11,6 +11,7 @@ CASES = [
     ("daily_station_dwell", P.daily_station_dwell_job, P.DAILY_STATION_DWELL_SQL),
     ("unknown_station_events", P.unknown_station_events_job, P.UNKNOWN_STATION_EVENTS_SQL),
     ("station_visitors", P.station_visitors_job, P.STATION_VISITORS_SQL),
+    ("station_flows", P.station_flows_job, P.STATION_FLOWS_SQL),
     ("station_hourly_occupancy", P.station_hourly_occupancy_job, P.STATION_HOURLY_OCCUPANCY_SQL),
 ]
 

@@ -10,6 +10,7 @@ CASES = [
     ("seeded_word_counts", X.seeded_word_counts_job, X.SEEDED_WORD_COUNTS_SQL),
     ("words_by_length", X.words_by_length_job, X.WORDS_BY_LENGTH_SQL),
     ("zip_by_position", X.zip_by_position_job, X.ZIP_BY_POSITION_SQL),
+    ("file_keywords", X.file_keywords_job, X.FILE_KEYWORDS_SQL),
     ("text_export", X.text_export_job, X.TEXT_EXPORT_SQL),
     ("sequence_file_export", X.sequence_file_export_job, X.SEQUENCE_FILE_EXPORT_SQL),
 ]

@@ -13,8 +13,12 @@ _HOST_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?([^/:?#]*)"
 # A dotted IPv4 address: four decimal numbers, nothing around them.
 _IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
-# One document term: a single Han character, or a maximal run of other letters/digits.
-DOC_TERM_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
+# One document term: a single Han ideograph, or a maximal run of other letters/digits.
+_IDEOGRAPH = r"[\p{IsHan}&&\p{IsIdeographic}&&\p{L}]"
+DOC_TERM_PATTERN = rf"{_IDEOGRAPH}|[\p{{L}}\p{{Nd}}&&[^{_IDEOGRAPH}]]+"
+
+# The ASCII white-space characters.
+BLANKS = " \t\n\x0b\f\r"
 
 # Signed decimal integer text.  Patterns end in \z: "$" would also match before a
 # trailing newline.
@@ -73,18 +77,18 @@ def packed_time_valid(packed) -> Column:
     return packed_time(packed).isNotNull()
 
 
-def word_tokens(value) -> Column:
-    """Split a line at every single space, dropping trailing empty tokens.
+def word_tokens(value, blanks: str = " ") -> Column:
+    """Split a line at every single character of ``blanks``, dropping trailing empty tokens.
 
-    An empty line gives one empty token; a line of only spaces gives none; two
-    spaces between words give one empty token.  Tabs and other blanks stay inside
-    tokens.
+    An empty line gives one empty token; a line of only blanks gives none; two
+    blanks between words give one empty token.  By default tabs and other white space
+    stay inside tokens; ``BLANKS`` splits at all of ASCII's.
     """
     value = _c(value)
-    stripped = F.regexp_replace(value, r" +\z", "")
+    stripped = F.rtrim(value, F.lit(blanks))
     return (F.when(value == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, " ", -1)))
+            .otherwise(F.split(stripped, blanks if len(blanks) == 1 else f"[{blanks}]", -1)))
 
 
 def doc_terms_expr(text) -> Column:

@@ -124,6 +124,23 @@ def station_hourly_occupancy(presence: DataFrame) -> DataFrame:
                                                 F.count(F.lit(1)).alias("visits"))
 
 
+def station_flows(presence: DataFrame) -> DataFrame:
+    """Moves between stations: per ordered pair, moves, phones and mean seconds on the way.
+
+    A move joins two neighbouring visits of a phone, in order of entering, at different
+    stations.  The way takes from leaving the first to entering the second, so it is
+    negative where the visits overlap.
+    """
+    order = Window.partitionBy("phone").orderBy("enter_ts", "station")
+    way = F.unix_seconds(packed_time(F.lead("enter_ts").over(order))) - F.unix_seconds(packed_time("leave_ts"))
+    moves = visit_pairs(presence).select(
+        "phone", F.col("station").alias("from_station"), F.lead("station").over(order).alias("to_station"), way.alias("way"))
+    per_phone = (moves.where("from_station != to_station").groupBy("phone", "from_station", "to_station")
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("way").alias("way")))
+    return per_phone.groupBy("from_station", "to_station").agg(
+        F.sum("n").alias("moves"), F.count("phone").alias("phones"), (F.sum("way") / F.sum("n")).alias("mean_travel_seconds"))
+
+
 def unknown_station_events(presence: DataFrame, stations: DataFrame) -> DataFrame:
     """Events and distinct phones per station value missing from the station table."""
     known = broadcast_if_small(stations.select("station"))
@@ -207,6 +224,10 @@ def station_hourly_occupancy_job(spark, root):
     return station_hourly_occupancy(_presence(spark, root))
 
 
+def station_flows_job(spark, root):
+    return station_flows(_presence(spark, root))
+
+
 def unknown_station_events_job(spark, root):
     return unknown_station_events(_presence(spark, root), _stations(spark, root))
 
@@ -228,6 +249,22 @@ SELECT phone, station, ts AS enter_ts, nxt_ts AS leave_ts,
 FROM o WHERE is_enter AND nxt_enter = false
 """
 
+STATION_FLOWS_SQL = f"""
+WITH v AS (SELECT phone, station AS a, leave_ts, lead(station) OVER w AS b, lead(enter_ts) OVER w AS next_ts
+           FROM ({_PAIRS_SQL}) WINDOW w AS (PARTITION BY phone ORDER BY enter_ts, station))
+SELECT a AS from_station, b AS to_station, count(*) AS moves, count(DISTINCT phone) AS phones,
+       avg(epoch(strptime(CAST(next_ts AS VARCHAR), '%Y%m%d%H%M%S'))
+         - epoch(strptime(CAST(leave_ts AS VARCHAR), '%Y%m%d%H%M%S'))) AS mean_travel_seconds
+FROM v WHERE a <> b GROUP BY a, b
+"""
+
+PHONES_PRESENT_SQL = """
+SELECT phone, station, strptime(CAST(ts AS VARCHAR), '%Y%m%d%H%M%S') AS since
+FROM (SELECT *, row_number() OVER (PARTITION BY phone ORDER BY ts DESC, flag = 1 DESC, station DESC) AS r
+      FROM presence WHERE flag IS NOT NULL)
+WHERE r = 1 AND flag = 1
+"""
+
 DWELL_TOTALS_SQL = f"""
 WITH p AS ({_PAIRS_SQL}),
 k AS (SELECT DISTINCT phone, station FROM presence WHERE flag IS NOT NULL)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import word_tokens
+from tidewater.functions.columns import BLANKS, word_tokens
 from tidewater.operators.ranking import positions
-from tidewater.session import new_run_dir
+from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sources.tables import read_table
 
 
@@ -87,6 +87,21 @@ def zip_by_position(lines: DataFrame, a: str | None = None, b: str | None = None
     return left.join(right, "pos").select(F.col("pos").cast("long"), "left", "right")
 
 
+def file_keywords(lines: DataFrame) -> DataFrame:
+    """Words of every file, ranked by how characteristic they are of it.
+
+    The weight is the word's count in the file times ln(files / files with the word).
+    Words part at any ASCII white space.
+    """
+    own = cut_lineage(lines.select("file", F.explode(word_tokens("value", BLANKS)).alias("word"))
+                      .groupBy("file", "word").agg(F.count(F.lit(1)).alias("n")))
+    everywhere = own.groupBy("word").agg(F.sum("n").alias("total"), F.count("file").alias("files"))
+    n_files = lines.select("file").distinct().count()
+    weighed = own.join(everywhere, "word").withColumn("weight", F.col("n") * F.log(F.lit(float(n_files)) / F.col("files")))
+    ranked = positions(weighed, [F.round("weight", 6).desc(), F.asc("word")], group_cols=["file"])
+    return ranked.select("file", "word", "n", "total", "files", "weight", F.col("rank").cast("long").alias("rank"))
+
+
 def tuple_lines(counts: DataFrame) -> DataFrame:
     """'(word,n)' text lines, in rank order."""
     return counts.orderBy("rank").select(
@@ -139,6 +154,10 @@ def zip_by_position_job(spark, root):
     return zip_by_position(_lines(spark, root))
 
 
+def file_keywords_job(spark, root):
+    return file_keywords(_lines(spark, root))
+
+
 def text_export_job(spark, root):
     """Write '(word,n)' lines and return them as read back from the output folder."""
     out = write_text_lines(tuple_lines(word_count(_lines(spark, root))),
@@ -197,6 +216,17 @@ lb AS (SELECT row_number() OVER (ORDER BY line_no) AS pos, value FROM text_lines
 SELECT la.pos, la.value AS "left", lb.value AS "right" FROM la JOIN lb ON la.pos = lb.pos
 """
 
+FILE_KEYWORDS_SQL = r"""
+WITH l AS (SELECT file, regexp_replace(value, '[ \t\n\v\f\r]', ' ', 'g') AS v, value FROM text_lines),
+t AS (SELECT file, unnest(CASE WHEN value = '' THEN [''::VARCHAR] WHEN rtrim(v, ' ') = '' THEN []::VARCHAR[]
+                               ELSE string_split(rtrim(v, ' '), ' ') END) AS word FROM l),
+o AS (SELECT file, word, count(*) AS n FROM t GROUP BY file, word),
+e AS (SELECT word, sum(n) AS total, count(*) AS files FROM o GROUP BY word),
+w AS (SELECT file, word, n, total, files,
+             n * ln((SELECT count(DISTINCT file) FROM text_lines) / files) AS weight FROM o JOIN e USING (word))
+SELECT *, row_number() OVER (PARTITION BY file ORDER BY round(weight, 6) DESC, word) AS rank FROM w
+"""
+
 TEXT_EXPORT_SQL = f"""
 WITH t AS ({TOKENS_SQL})
 SELECT '(' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS line FROM t GROUP BY word

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.functions.columns import ipv4_number, url_host, word_tokens
+from tidewater.functions.columns import ipv4_number, packed_time, url_host, word_tokens
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.range_join import interval_buckets
 from tidewater.plans.text import word_counts
@@ -135,6 +135,25 @@ def keyed_state_stream(messages: DataFrame, key_cols: list[str],
         fn, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
+# ------------------------------------------------------------ live location board
+
+def latest_events_stream(presence: DataFrame) -> DataFrame:
+    """Each phone's latest event so far: phone, station, since and whether it entered.
+
+    At equal times an enter is later than a leave, and of two enters the one with the
+    larger station, so neither the order of arrival nor repeats matter.  The state is one
+    event per phone.
+    """
+    event = F.struct("ts", (F.col("flag") == 1).alias("entered"), "station")
+    latest = presence.where("flag is not null").groupBy("phone").agg(F.max(event).alias("e"))
+    return latest.select("phone", "e.station", packed_time("e.ts").alias("since"), "e.entered")
+
+
+def phones_present(latest_events: DataFrame) -> DataFrame:
+    """The board: phones whose latest event is an enter, with the station and since when."""
+    return latest_events.where("entered").select("phone", "station", "since")
+
+
 # ----------------------------------------------------------- live leaderboard
 
 def _board_summary(batch: DataFrame, board: str) -> DataFrame:
