@@ -36,3 +36,18 @@ def test_word_count_ranks_are_dense_and_ordered(spark):
         "file string, line_no bigint, value string")
     rows = [tuple(r) for r in X.word_count(lines).orderBy("rank").collect()]
     assert rows == [("a", 3, 1), ("c", 2, 2), ("", 1, 3), ("b", 1, 4)]
+
+
+def test_sequence_file_holds_small_and_large_counts_as_longs(spark, tmp_path):
+    pairs = [("", 1), ("été", 2**31), ("b", 2**62), ("水", 70_000)]
+    out = X.write_sequence_file(spark.createDataFrame(pairs, "word string, n bigint"), str(tmp_path / "pairs"))
+    assert sorted(tuple(r) for r in X.read_sequence_file(spark, out).collect()) == sorted(pairs)
+    headers = [f.read_bytes()[:100] for f in (tmp_path / "pairs").glob("part-*")]
+    assert all(b"hadoop.io.LongWritable" in h for h in headers)
+
+
+def test_exported_lines_keep_carriage_returns(spark, tmp_path):
+    lines = spark.createDataFrame([("f", 1, "a\rb c")], "file string, line_no bigint, value string")
+    out = X.write_text_lines(X.tuple_lines(X.word_count(lines)), str(tmp_path / "lines"))
+    got = sorted(r[0] for r in spark.read.text(out, lineSep="\n").collect())
+    assert got == ["(a\rb,1)", "(c,1)"]

@@ -9,6 +9,7 @@ window.
 
 from __future__ import annotations
 
+from pyspark.serializers import NoOpSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,15 +116,26 @@ def write_text_lines(lines: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+def _pickled_pair(pair: tuple[str, int]) -> bytes:
+    """A (text, integer) tuple in pickle protocol 2, the integer always with 8 bytes.
+
+    Python's own pickles shorten small integers, and Spark writes those as 32-bit values.
+    """
+    key = pair[0].encode()
+    return (b"\x80\x02X" + len(key).to_bytes(4, "little") + key
+            + b"\x8a\x08" + pair[1].to_bytes(8, "little", signed=True) + b"\x86.")
+
+
 def write_sequence_file(pairs: DataFrame, out_dir: str, key: str = "word",
                         value: str = "n") -> str:
-    """Write (key, count) pairs as a Hadoop SequenceFile (Text keys, integer values).
+    """Write (key, count) pairs as a Hadoop SequenceFile of Text keys and LongWritable values.
 
     This is the one place rows pass through Python workers: the SequenceFile writer is
-    only reachable from the RDD API, whose converter writes counts that fit 32 bits as
-    IntWritable.
+    only reachable from the RDD API.
     """
-    pairs.select(key, value).rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(out_dir)
+    pickles = pairs.select(key, value).rdd.map(_pickled_pair)
+    pickles._jrdd_deserializer = NoOpSerializer()
+    pairs.sparkSession.sparkContext._jvm.PythonRDD.saveAsSequenceFile(pickles._jrdd, False, out_dir, None)
     return out_dir
 
 
