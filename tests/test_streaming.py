@@ -31,7 +31,7 @@ def test_windows_count_late_messages_once(spark, tmp_path):
         [("a", 0, 1, "x", 12), ("a", 1, 0, "y", 3)],          # redelivery, then a late message
         [("b", 0, 0, "x", 25)],
     ])
-    stream = file_stream(spark, src, SCHEMAS["topic_messages"])
+    stream = file_stream(spark, src, SCHEMAS["topic_messages"], 1)
     K.run_available(J.windowed_word_counts_stream(stream), out, ckpt).awaitTermination()
     schema = "window_start timestamp, window_end timestamp, word string, n bigint"
     got = K.latest_from_changelog(spark, out, schema, ["window_start", "window_end", "word"])
@@ -45,7 +45,7 @@ def test_totals_resume_from_checkpoint(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_batches(spark, src, [[("a", 0, 0, "x y", 1)]])
     run = lambda: K.run_available(
-        J.topic_word_counts_stream(file_stream(spark, src, SCHEMAS["topic_messages"])), out,
+        J.topic_word_counts_stream(file_stream(spark, src, SCHEMAS["topic_messages"], 1)), out,
         ckpt).awaitTermination()
     run()
     _write_batches(spark, src, [[("a", 0, 1, "x", 2), ("a", 0, 0, "x y", 1)]])
@@ -69,7 +69,7 @@ def test_a_message_hours_late_counts_and_its_repeat_does_not(spark, tmp_path):
         [("a", 0, 1, "x y", 1)],                    # more than five hours late
         [("a", 0, 1, "x y", 1), ("a", 0, 2, "y", 20001)],
     ])
-    stream = file_stream(spark, src, SCHEMAS["topic_messages"])
+    stream = file_stream(spark, src, SCHEMAS["topic_messages"], 1)
     K.run_available(J.topic_word_counts_stream(stream), out, ckpt).awaitTermination()
     got = K.latest_from_changelog(spark, out, "word string, n bigint", ["word"])
     assert {r.word: r.n for r in got.collect()} == {"x": 2, "y": 2}

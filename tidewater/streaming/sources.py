@@ -13,11 +13,14 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "ts"]
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving in a folder, ``max_files_per_trigger`` per micro-batch."""
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in a folder: per micro-batch all new ones, or at most
+    ``max_files_per_trigger``."""
     ensure_job_settings(spark)
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
