@@ -56,3 +56,18 @@ def test_links_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(rows))] == (alike.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(len(rows))] == alike.argmax(axis=1).tolist()
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(len(rows), len(rows) + len(odd)))
+
+
+def test_isolated_pairs_near_the_limit_are_found(spark):
+    rng = np.random.default_rng(6)
+    for width in (16, 64):
+        cosines = np.repeat([0.9001, 0.91, 0.92, 0.93], 1000)
+        a, b = rng.standard_normal((2, len(cosines), width))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b /= np.linalg.norm(b, axis=1, keepdims=True)
+        b = cosines[:, None] * a + np.sqrt(1 - cosines[:, None] ** 2) * b
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))], "vec_id long, embedding array<double>")
+        group = similar_vectors(table).toPandas().set_index("vec_id").component_id.sort_index().to_numpy()
+        found = group[:len(a)] == group[len(a):]
+        assert all(found[cosines == c].mean() >= 0.98 for c in np.unique(cosines))

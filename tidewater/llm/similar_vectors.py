@@ -19,8 +19,9 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.storage import stored
 from tidewater.llm.words import mix
 
-TABLES = 8              # independent pairs of projections
+TABLES = 24             # independent pairs of projections; 998 of 1000 pairs with a cosine of 0.9 share a cell of one
 SCALE = 4.0             # lattice units to the length of a vector, before projection
+SCALED_WIDTH = 64       # shorter vectors lose less of their length in a projection, so their scale is smaller
 PART = 2048             # vectors that are compared with each other at once
 TASK_ROWS = 50_000      # vectors in small cells that share a task
 
@@ -48,12 +49,13 @@ def nearest_e8(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def cells(vectors: np.ndarray) -> np.ndarray:
     """Hashes of the cells of unit vectors, [vector, 3 * TABLES]: the own cell and two neighbours per table."""
     width, random = vectors.shape[1], np.random.Generator(np.random.PCG64(8))
+    scale = SCALE * min(1.0, max(width, 8) / SCALED_WIDTH) ** 0.5
     out = []
     for table in range(TABLES):
         points = []
         for _ in range(2):
             axes = np.linalg.qr(random.standard_normal((max(width, 8), 8)))[0][:width]
-            points.append(nearest_e8(vectors @ axes * SCALE))
+            points.append(nearest_e8(vectors @ axes * scale))
         (a, next_a), (b, next_b) = points
         for x, y in ((a, b), (next_a, b), (a, next_b)):
             key = (np.hstack([x, y]).view(np.uint64) * _STEP).sum(axis=1, dtype=np.uint64)
