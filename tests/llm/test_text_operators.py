@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm.benchmark_leaks import benchmark_leaks, without_leaks
-from tidewater.llm.language import identify_language
+from tidewater.llm.language import identify_language, in_known_languages
 from tidewater.llm.mixture import fill_windows, pack_mixture
 from tidewater.llm.quality import classify_quality
 from tidewater.llm.shards import shards_of_equal_bytes
@@ -83,6 +84,22 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(asked, known.limit(0)).collect()} == {"und"}
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    # Made-up languages; no label covers the third.
+    rng = random.Random(5)
+    words = {"aa": ["the", "ship", "thing", "shore", "with"], "bb": ["und", "nacht", "schon", "acht", "dung"],
+             None: ["joka", "my\u00f6s", "kuva", "pullo", "vyyhti"]}
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(40)), lang, None, 0, 0.0) for i, lang in enumerate(["aa", "bb", None] * 20)]
+    rows += [(90, "12 !", "aa", None, 0, 0.0), (91, None, None, None, 0, 0.0), (92, "ship", None, None, 0, 0.0),
+             (93, "\u0441\u0435\u0433\u043e\u0434\u043d\u044f " * 9, None, None, 0, 0.0), (None, "with the thing", None, None, 0, 0.0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = in_known_languages(docs, docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows[:60] if r[2]} | {92, None}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert in_known_languages(unlabelled, unlabelled).count() == len(rows) - 2
+
+
 def test_quality_agrees_with_labels(spark):
     # Held-out labels of the smallest data set; the classifier never sees them.
     root = os.environ["TEST_DATA_DIR"] + "/sf0.01"

@@ -20,6 +20,8 @@ from tidewater.llm.words import LOWER, slices, utf8
 SAMPLE_DOCUMENTS = 400      # labelled documents per language at most
 SAMPLE_BYTES = 100_000      # bytes kept of the samples of all languages together
 LANE = 256                  # a text is parsed in stretches of this many bytes, all at once
+FAR_WORSE = 1.4             # times the bits per byte of labelled texts; a text that needs more is in another language
+FREE_PHRASES = 3            # phrases of a text that don't speak against a language, as short texts have few others
 
 OTHER, FOREIGN = 0, 1       # symbols for all that is no letter, and for letters unseen in the samples
 
@@ -120,12 +122,8 @@ class PhraseCounter:
         return out
 
 
-def labelled_samples(labelled: DataFrame) -> dict[str, str]:
-    """Text per language of a bounded sample of ``labelled`` (doc_id, text, lang).
-
-    At most SAMPLE_DOCUMENTS documents a language, in the order of a hash of their id,
-    share SAMPLE_BYTES equally; of a longer document the sample keeps the beginning.
-    """
+def labelled_texts(labelled: DataFrame) -> dict[str, list[str]]:
+    """Beginnings of at most SAMPLE_DOCUMENTS documents a language, in the order of a hash of their id."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = (usable.select("lang", "doc_id", F.substring("text", 1, 2000).alias("text"))
@@ -135,6 +133,11 @@ def labelled_samples(labelled: DataFrame) -> dict[str, str]:
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r["_at"])):
         texts.setdefault(row.lang, []).append(row.text)
+    return texts
+
+
+def samples_of(texts: dict[str, list[str]]) -> dict[str, str]:
+    """One text per language; the languages share SAMPLE_BYTES equally."""
     share = SAMPLE_BYTES // max(1, len(texts))
     return {lang: "\n".join(own)[:share] for lang, own in texts.items()}
 
@@ -147,7 +150,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     score 0; so is every text if nothing is labelled.  Ties go to the first language in
     alphabetical order.  Other columns stay.
     """
-    counter = PhraseCounter(labelled_samples(labelled))
+    counter = PhraseCounter(samples_of(labelled_texts(labelled)))
     shared = docs.sparkSession.sparkContext.broadcast(counter)
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
     text = F.lower("text") if "text" in names else F.lit(None).cast("string")
@@ -177,6 +180,38 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return rows.mapInArrow(predict, schema)
 
 
+def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages of ``labelled`` (doc_id, text, lang).
+
+    One half of the labelled texts shows what the languages look like, the other half how
+    many bits per byte a text in its own language needs.  A text that needs far more even
+    in its best language is in none of them, and neither is one without letters.  Where a
+    language has a single labelled text, or nothing is labelled, there is no such limit.
+    """
+    texts = {lang: list(dict.fromkeys(own)) for lang, own in labelled_texts(labelled.where("lang != 'und'")).items()}
+    counter = PhraseCounter(samples_of({lang: own[::2] for lang, own in texts.items()}))
+    limits = np.full(len(counter.languages), np.inf)
+    for k, lang in enumerate(counter.languages):
+        if len(texts[lang]) > 1:
+            others = pa.array([x.lower() for x in texts[lang][1::2]])
+            limits[k] = FAR_WORSE * np.quantile(counter.rates(others)[:, k], 0.95)
+    shared = docs.sparkSession.sparkContext.broadcast((counter, limits))
+    with_letters, names = docs.where(F.col("text").rlike(r"\p{L}")), docs.columns
+    if not counter.languages:
+        return with_letters
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, limits = shared.value
+        for batch in slices(batches, "_lower"):
+            rates, sizes = counter.rates(batch.column("_lower")), np.diff(utf8(batch.column("_lower"))[1])
+            best = rates.argmin(axis=1)
+            free = FREE_PHRASES * np.array(counter.bits)[best] / np.maximum(sizes, 1)
+            near = rates[np.arange(len(rates)), best] <= limits[best] + free
+            yield batch.select(names).filter(pa.array(near))
+
+    return with_letters.withColumn("_lower", F.lower("text")).mapInArrow(known, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the third of the documents whose labels are never learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
