@@ -56,6 +56,14 @@ def test_near_copies_equal_brute_force(docs):
     assert {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_one_row_per_id_and_all_rows_without_id_stay(spark):
+    a, b, c = prose(21, 60), prose(22, 60), prose(23, 60)
+    rows = [(1, a), (1, a), (2, b), (2, b), (3, a), (4, a), (4, c), (None, a), (None, c), (None, None), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, None, "a", k, 0.5) for k, (i, t) in enumerate(rows)], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in without_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (4, c), (5, None), (None, a), (None, c), (None, None)], key=str)
+
+
 def test_leaks_need_most_of_an_item(spark, docs):
     long_text = docs.where("doc_id = 12").first().text.split()
     items = spark.createDataFrame([(1, " ".join(long_text[7000:7040])), (2, " ".join([*long_text[50:70], *prose(9, 20).split()])),

@@ -120,17 +120,17 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, perc
     return found
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80, also: tuple[str, ...] = ()) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
     Two documents link if their sets of distinct ``shingle_words``-word shingles have a
     Jaccard similarity of ``percent`` hundredths or more.  A text with fewer words has
     one shingle; a null text or one without words has none and links with nothing.
     Rows that share an id count as linked; a row without an id is its own group of null.
-    Only doc_id and text are read.
+    Only doc_id and text are read, and the columns ``also``, which the result then has too.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    rows, docs = docs.select("doc_id", "text", *also), docs.select("doc_id", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -143,10 +143,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
                 "doc_id": batch.column("doc_id"), "n_shingles": np.diff(begin).astype(np.int64),
                 "set_a": (first[begin[1:]] - first[begin[:-1]]).view(np.int64),
                 "set_b": (second[begin[1:]] - second[begin[:-1]]).view(np.int64),
-                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))})
+                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
+                **{c: batch.column(c) for c in also}})
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    described = stored(docs.mapInArrow(describe, f"doc_id {ids}, n_shingles long, set_a long, set_b long, keys array<long>"), "sets")
+    kinds = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in also)
+    described = stored(rows.mapInArrow(describe, f"doc_id {ids}, n_shingles long, set_a long, set_b long, keys array<long>{kinds}"), "sets")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                      .agg(F.min("doc_id").alias("first_id")), "classes")
@@ -193,7 +195,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     named = (classes.join(linked, F.col("first_id") == F.col("node"), "left")
              .select(*same, F.coalesce("component", "first_id").alias("component_id")))
     return (described.drop("keys").join(named, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *also))
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
@@ -202,6 +204,12 @@ def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every group of similar ones, with all columns."""
-    groups = similar_documents(docs, shingle_words, percent)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    """The document with the smallest id of every group of similar ones, with all columns.
+
+    Of rows that share this id, one stays.  Rows without an id all stay.
+    """
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    first = (similar_documents(hashed, shingle_words, percent, also=("_text_hash",)).where("doc_id = component_id")
+             .groupBy("doc_id").agg(F.min("_text_hash").alias("_text_hash")))
+    key = ["doc_id", "_text_hash"]
+    return hashed.join(first, key).dropDuplicates(key).select(*docs.columns).unionByName(docs.where("doc_id is null"))
