@@ -23,6 +23,12 @@ def test_main_text_of_unseen_page(spark):
     assert got[2] == got[3] == ""
 
 
+def test_formulas_stay_in_their_sentence(spark):
+    formula = '<math display="inline"><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mfrac><mi>y</mi><mn>3</mn></mfrac></mrow></math>'
+    pages = spark.createDataFrame([(1, PAGE.replace("the   shore", f"the {formula} shore"))], "page_id long, html string")
+    assert main_text(pages).first().text == "Fish & chips\n\nWe went to the x2=y3 shore and ate.\n\nGood."
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.test/\u00fc x", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "u", None), (4, "u", ""), (5, "u", "z" * 300000)]
     read = read_archives(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string")))

@@ -22,11 +22,15 @@ from tidewater.llm.labelled_pages import PAGES
 from tidewater.llm.words import slices
 
 # Elements whose content is no text of the page.
-HIDDEN = "script|style|title|textarea|noscript|template|svg|select|iframe|object|math"
+HIDDEN = "script|style|title|textarea|noscript|template|svg|select|iframe|object"
 TAG = re.compile(rf"<(?:!--(?:.*?-->|.*)|(?:{HIDDEN})\b[^>]*(?<=/)>|({HIDDEN})\b.*?(?:</\1\s*>|\Z)"
                  r"|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|/?[a-z][^>]*>)", re.I | re.S)
 INLINE = frozenset("a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label link mark meta "
-                   "output q s samp small source span strike strong sub sup time tt u var wbr br".split())
+                   "output q s samp small source span strike strong sub sup time tt u var wbr br "
+                   # Formulas.
+                   "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+                   "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr "
+                   "munder munderover none semantics".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 # An element that ends when one of the same set begins, and the elements that keep it from ending.
 ENDS = {t: own for own in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in own}
@@ -65,7 +69,7 @@ class Page:
             if name in INLINE:
                 if name == "a":
                     links = not tag[2]
-                elif name == "br":
+                elif name in ("br", "mtd"):
                     pieces.append(" ")
                 continue
             flush()
