@@ -1,13 +1,15 @@
 """Pages, archives and vectors: held-out pages, an exact round trip and brute force."""
 
+import base64
 import gzip
+import hashlib
 import io
 
 import numpy as np
 
 from tidewater.llm.main_text import main_text
 from tidewater.llm.similar_vectors import similar_vectors
-from tidewater.llm.warc import read_archives, record, records_in, write_archives
+from tidewater.llm.warc import archived_pages_job, read_archives, record, records_in, write_archives
 
 # Made-up pages that the model has not learned from.
 PAGE = """<html><head><title>No</title></head><body class=x><div class="site-header">Fox daily</div><nav><a href=/>Start</a></nav>
@@ -37,6 +39,16 @@ def test_archives_round_trip(spark):
                    4: ("revisit", 3, b""), 5: ("response", None, b"z" * 300000)}
 
 
+def test_pages_fetched_twice_and_pages_without_id(spark, tmp_path):
+    rows = [(1, "first"), (1, "second one"), (2, "second one"), (3, "first"), (None, "first"), (None, "alone"), (None, None)]
+    spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in archived_pages_job(spark, str(tmp_path)).collect()]
+    first = {"first": 1, "second one": 1}
+    want = [(i, len(h or ""), base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode(),
+             *(("response", None) if first.get(h) in (i, None) else ("revisit", 1))) for i, h in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_every_byte_range_owns_its_records():
     import pyarrow as pa
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -32,9 +33,10 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record, compressed; without the payload if it refers to another record."""
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
+    name = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": name,
             "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
     if url is not None:
         head["WARC-Target-URI"] = quote(url, safe="!#$%&'()*+,/:;=?@[]~")
@@ -51,11 +53,12 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
 
     Of pages with equal payloads, that with the smallest id is a response and the others
     revisit it.  A null html is an empty payload, a null url no target; pages that share
-    both id and payload are all responses; rows without id are left out.  An archive
-    counts only when its task has reported it, so a task that runs twice does no harm.
+    both id and payload are all responses, and so are rows without id whose payload no
+    page with an id has.  An archive counts only when its task has reported it, so a task
+    that runs twice does no harm.
     """
     spark = pages.sparkSession
-    pages = (pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
              .withColumn("sha1", F.sha1(F.col("html").cast("binary"))))
     first = pages.groupBy("sha1").agg(F.min("page_id").alias("first_id"))
     folder = shared_path(spark, "warc")
@@ -81,15 +84,15 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     return stored(pages.join(first, "sha1").mapInArrow(write, "path string, bytes long"), "archives")
 
 
-def parse_record(data: bytes) -> tuple[int, str | None, str, int | None, bytes]:
-    """Page id, url, record type, page referred to and payload of an uncompressed record."""
+def parse_record(data: bytes) -> tuple[int | None, str | None, str, int | None, str, bytes]:
+    """Page id, url, record type, page referred to, named digest and payload of an uncompressed record."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
     page = re.compile(r"<urn:page:(-?\d+)>")
-    other = page.fullmatch(fields.get("WARC-Refers-To", ""))
-    return (int(page.fullmatch(fields["WARC-Record-ID"])[1]), fields.get("WARC-Target-URI"), fields["WARC-Type"],
-            other and int(other[1]), block.partition(b"\r\n\r\n")[2])
+    own, other = page.fullmatch(fields["WARC-Record-ID"]), page.fullmatch(fields.get("WARC-Refers-To", ""))
+    return (own and int(own[1]), fields.get("WARC-Target-URI"), fields["WARC-Type"], other and int(other[1]),
+            fields["WARC-Payload-Digest"].removeprefix("sha1:"), block.partition(b"\r\n\r\n")[2])
 
 
 def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
@@ -135,7 +138,7 @@ def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """All records of ``archives`` (path, bytes): page_id, url, record_type, refers_to, payload.
+    """All records of ``archives`` (path, bytes): page_id, url, record_type, refers_to, digest, payload.
 
     Each task takes byte ranges of any archive and reads the records that begin in them.
     """
@@ -146,8 +149,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ranges = ranges.repartition(int(1 + total // RANGE_BYTES), "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "url", "record_type", "refers_to", "payload"]
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+        names = ["page_id", "url", "record_type", "refers_to", "digest", "payload"]
+        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
         for batch in batches:
             for r in batch.to_pylist():
                 store, path = _open(r["path"])
@@ -162,23 +165,28 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload binary")
+    return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, digest string, payload binary")
 
 
 def archived_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to archives, read them back, and describe each page's record and full payload."""
+    """Write all pages to archives, read them back, and describe each page's record and full payload.
+
+    A revisit has the size of the response with the id and the digest that it names.
+    """
     read = read_archives(write_archives(spark.read.parquet(f"{root}/pages.parquet")))
 
     def base32(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             digests = [base64.b32encode(hashlib.sha1(x).digest()).decode() for x in b.column("payload").to_pylist()]
             sizes = np.array([len(x) for x in b.column("payload").to_pylist()], np.int64)
-            yield pa.RecordBatch.from_arrays([*(b.column(k) for k in range(3)), pa.array(sizes), pa.array(digests, pa.string())],
-                                             names=["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"])
-
-    records = stored(read.select("page_id", "record_type", "refers_to", "payload").mapInArrow(
-        base32, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"), "records")
-    whole = records.where("record_type = 'response'").select(F.col("page_id").alias("of"), "payload_bytes", "payload_digest")
-    own = F.coalesce("refers_to", "page_id")
-    return (records.drop("payload_bytes", "payload_digest").withColumn("of", own).join(whole.dropDuplicates(["of"]), "of")
-            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+            yield pa.RecordBatch.from_arrays([*(b.column(k) for k in range(4)), pa.array(sizes), pa.array(digests, pa.string())],
+                                             names=["page_id", "record_type", "refers_to", "digest", "payload_bytes", "payload_digest"])
+
+    records = stored(read.select("page_id", "record_type", "refers_to", "digest", "payload").mapInArrow(
+        base32, "page_id long, record_type string, refers_to long, digest string, payload_bytes long, payload_digest string"), "records")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses = records.where("record_type = 'response'").select(*columns)
+    whole = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    revisits = (records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", F.col("digest").alias("payload_digest"))
+                .join(whole, ["refers_to", "payload_digest"]))
+    return responses.unionByName(revisits.select(*columns))
