@@ -24,7 +24,8 @@ from tidewater.llm.words import row_sums, slices, utf8
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 REMEMBERED = 300_000            # stretches of text whose ids a worker keeps
-SLICE_BYTES = 4 << 20           # text aligned at once
+SLICE_BYTES = 2 << 20           # text aligned at once
+LINK_BYTES = 8 << 20            # links counted or looked up at once
 NEAR = 8                        # token ends tried around the middle of all intervals at once
 COMMON = 1 << 20                # most frequent id pairs that every task looks up in memory
 HELD = 1 << 21                  # id pairs that a task adds up before it passes them on
@@ -265,7 +266,7 @@ def link_counts(groups: DataFrame) -> DataFrame:
     """How often each id pair is linked: pair, n, and best, whether no id of A is linked to B's more often."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in slices(batches, "links", LINK_BYTES):
             column = batch.column("links")
             new, n = np.unique(np.frombuffer(b"".join(column.to_pylist()), "<i8"), return_counts=True)
             pairs, counts = _added_up(np.append(pairs, new), np.append(counts, n))
@@ -300,7 +301,7 @@ def link_figures(groups: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = shared.value
-        for batch in batches:
+        for batch in slices(batches, "links", LINK_BYTES):
             links = batch.column("links")
             first = np.append(0, np.cumsum(pc.binary_length(links).to_numpy() // 8))
             own = np.frombuffer(b"".join(links.to_pylist()), "<i8")
