@@ -10,6 +10,7 @@ weighed by how often the whole corpus links the same two ids.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tidewater.llm.storage import stored
+from tidewater.llm.tokens import LATIN_SMALL, MARK
 from tidewater.llm.words import row_sums, slices, utf8
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-REMEMBERED = 300_000            # stretches of text whose ids a worker keeps
-SLICE_BYTES = 2 << 20           # text aligned at once
+REMEMBERED = 120_000            # stretches of text whose ids a worker keeps, as many again if used lately
+SLICE_BYTES = 1 << 20           # text aligned at once
 LINK_BYTES = 8 << 20            # links counted or looked up at once
 NEAR = 8                        # token ends tried around the middle of all intervals at once
 COMMON = 1 << 20                # most frequent id pairs that every task looks up in memory
 HELD = 1 << 21                  # id pairs that a task adds up before it passes them on
 SPACE_MARK = "▁"
+JOINED = re.compile(rf"[^{SPACE_MARK}]{SPACE_MARK}|\n|[a-zß-ÿ][{re.escape(''.join(map(chr, np.flatnonzero(MARK))))}]")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -51,8 +54,8 @@ def _gathered(parts: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class TwoTokenizers:
     """Ids of texts by a byte-level BPE file and by a piece model.
 
-    Neither joins what stands before a space or line feed that follows other text, so texts
-    are encoded in such stretches, each distinct one once.
+    Neither joins a space or line feed to other text before it, nor a mark other than an
+    apostrophe to a small letter.  So texts are encoded in stretches cut there, each distinct one once.
     """
 
     def __init__(self, byte_file: str, piece_file: str):
@@ -73,8 +76,8 @@ class TwoTokenizers:
             if self.pieces.is_byte(i):
                 self.bytes_b.append(bytes([int(piece[3:5], 16)]))
                 continue
-            if SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece:
-                raise ValueError(f"{piece_file}: piece {piece!r} joins words")
+            if JOINED.search(piece) and not self.pieces.is_control(i) and not self.pieces.is_unknown(i):
+                raise ValueError(f"{piece_file}: piece {piece!r} joins words or marks")
             self.bytes_b.append(piece.replace(SPACE_MARK, " ").encode())
         self.sizes_a = np.array(list(map(len, self.bytes_a)))
         self.sizes_b = np.array(list(map(len, self.bytes_b)))
@@ -82,6 +85,7 @@ class TwoTokenizers:
         self.labels = pa.array([f"{i}{mark}" for n, marks in ((len(self.bytes_a), ",|?"), (len(self.bytes_b), (",", ";", "")))
                                 for i in range(n) for mark in marks], pa.large_string())
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
 
     def _learn(self, stretches: list[str]) -> None:
         ids_a = [e.ids for e in self.bytewise.encode_batch_fast(stretches, add_special_tokens=False)]
@@ -101,7 +105,8 @@ class TwoTokenizers:
         cut = np.zeros(len(data) + 1, bool)
         # The last byte but one tells letters from the white space beyond ASCII (some letters count as such).
         solid = (data[1:-1] > 0x20) & ((data[1:-1] < 0x80) | ~np.isin(data[:-2], (0x80, 0x81, 0x9A, 0xC2)))
-        cut[2:-1] = solid & ((data[2:] == 0x20) | (data[2:] == 0x0A))
+        small = ((data[1:-1] >= 0x61) & (data[1:-1] <= 0x7A)) | ((data[:-2] == 0xC3) & LATIN_SMALL[data[1:-1]])
+        cut[2:-1] = solid & ((data[2:] == 0x20) | (data[2:] == 0x0A)) | small & MARK[data[2:]]
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         found = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
@@ -116,8 +121,10 @@ class TwoTokenizers:
         coded = stretches.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known = {s: self.known[s] for s in distinct if s in self.known}
-        self._learn([s for s in distinct if s not in self.known])
+            self.known, self.older = {}, self.known
+        new = [s for s in distinct if s not in self.known]
+        self.known |= {s: self.older[s] for s in new if s in self.older}
+        self._learn([s for s in new if s not in self.older])
         ids = [self.known[s] for s in distinct]
         at = coded.indices.to_numpy()
         odd = np.array([not a for a, _ in ids], bool)[at] if len(at) else np.zeros(0, bool)
