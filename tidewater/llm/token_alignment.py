@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import small_batches, stored
 from tidewater.llm.tokens import LATIN_SMALL, MARK
 from tidewater.llm.words import row_sums, slices, utf8
 
@@ -30,7 +30,7 @@ SLICE_BYTES = 1 << 20           # text aligned at once
 LINK_BYTES = 8 << 20            # links counted or looked up at once
 NEAR = 8                        # token ends tried around the middle of all intervals at once
 COMMON = 1 << 20                # most frequent id pairs that every task looks up in memory
-HELD = 1 << 21                  # id pairs that a task adds up before it passes them on
+HELD = 1 << 20                  # id pairs that a task adds up before it passes them on
 SPACE_MARK = "▁"
 JOINED = re.compile(rf"[^{SPACE_MARK}]{SPACE_MARK}|\n|[a-zß-ÿ][{re.escape(''.join(map(chr, np.flatnonzero(MARK))))}]")
 
@@ -297,9 +297,10 @@ def link_figures(groups: DataFrame) -> DataFrame:
     others are joined.
     """
     groups = groups.withColumn("_row", F.monotonically_increasing_id())
-    counts = stored(link_counts(groups), "link-counts")
-    common = counts.orderBy(F.desc("n"), "pair").limit(COMMON).toArrow().sort_by("pair")
     spark = groups.sparkSession
+    with small_batches(spark):
+        counts = stored(link_counts(groups), "link-counts")
+    common = counts.orderBy(F.desc("n"), "pair").limit(COMMON).toArrow().sort_by("pair")
     shared = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("pair", "n", "best")])
     kept = [c for c in groups.columns if c != "links"]
     schema = groups.select(*kept).schema
@@ -322,7 +323,8 @@ def link_figures(groups: DataFrame) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(row_sums(rare, first))), pa.int32()), pa.array(own[rare]))],
                 names=schema.names)
 
-    found = stored(groups.mapInArrow(look_up, schema), "link-figures")
+    with small_batches(spark):
+        found = stored(groups.mapInArrow(look_up, schema), "link-figures")
     rare = (found.select("_row", F.explode("_rare").alias("pair")).join(counts, "pair").groupBy("_row")
             .agg(F.count_if("best").alias("_more_best"), F.sum("n").alias("_more")))
     whole = {"n_best": ("_best", "_more_best"), "count_sum": ("_sum", "_more")}
@@ -336,5 +338,7 @@ def aligned_documents_job(spark: SparkSession, root: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     groups = token_groups(spark.read.parquet(f"{root}/documents.parquet"), os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    figures = link_figures(stored(groups.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "token-groups"))
+    with small_batches(spark):
+        groups = stored(groups.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "token-groups")
+    figures = link_figures(groups)
     return figures.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
