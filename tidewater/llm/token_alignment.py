@@ -25,8 +25,8 @@ from tidewater.llm.tokens import LATIN_SMALL, MARK
 from tidewater.llm.words import row_sums, slices, utf8
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-REMEMBERED = 120_000            # stretches of text whose ids a worker keeps, as many again if used lately
-SLICE_BYTES = 1 << 20           # text aligned at once
+REMEMBERED = 80_000             # stretches of text whose ids a worker keeps, as many again if used lately
+SLICE_BYTES = 1 << 19           # text aligned at once
 LINK_BYTES = 8 << 20            # links counted or looked up at once
 NEAR = 8                        # token ends tried around the middle of all intervals at once
 COMMON = 1 << 20                # most frequent id pairs that every task looks up in memory
