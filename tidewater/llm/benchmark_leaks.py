@@ -9,6 +9,7 @@ Every document found is then checked with all shingles of the item.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.bitmaps import BITS, bitmap, has, position
-from tidewater.llm.storage import stored
-from tidewater.llm.words import shingle_sets, slices
+from tidewater.llm.storage import stored, unused
+from tidewater.llm.words import shingle_sets, slices, utf8, word_spans
 
-# Shingles of an item at most -> size of its sketch and the part of the sketch that must be found.
-# Small items are looked up whole; of the others one in 10^6 with a containment of 0.8 has less.
-SIZE_CLASSES = [(16, 16, 0.8), (64, 24, 0.3), (1024, 32, 0.35), (2**62, 48, 0.45)]
+# Shingles of an item at most -> size of its sketch.  Items up to the first size are looked up whole.
+SIZE_CLASSES = [(16, 16), (64, 24), (1024, 32), (2**62, 48)]
+MISSED = 1e-6       # share of wanted items that have too little of their sketch in the document
+
+
+def least_hits(sketch: int, part: float) -> int:
+    """Values of a sketch that a document with this part of the item has but for a chance of ``MISSED``."""
+    fewer, hits = 0.0, 0
+    while hits <= sketch:
+        fewer += comb(sketch, hits) * part**hits * (1 - part)**(sketch - hits)
+        if fewer > MISSED:
+            return hits
+        hits += 1
+    return sketch
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:
@@ -39,29 +51,39 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     """Pairs (doc_id, item_id) where the document has most of the item, with ``containment``.
 
     Containment is the share of the item's distinct ``shingle_words``-word shingles that
-    are in the document, at least ``percent`` hundredths.  An item of fewer words is one
-    shingle and found only in documents of exactly these words; an item without text is
-    found nowhere.  Items that share an id are searched as one.  Rows without id are skipped.
+    are in the document, at least ``percent`` hundredths.  An item of fewer words is found
+    wherever these words follow one another; an item without text is found nowhere.  Items
+    that share an id are searched as one.  Rows without id are skipped.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
     spark = docs.sparkSession
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            shingles, begin = shingle_sets(batch.column("text"), shingle_words)
-            yield _rows(batch.column("item_id"), begin, shingle=shingles.view(np.int64), at=_place(shingles))
+            words = np.diff(word_spans(*utf8(batch.column("text")))[2])
+            for size in range(1, shingle_words + 1):
+                own = batch.filter(pa.array(np.minimum(words, shingle_words) == size))
+                shingles, begin = shingle_sets(own.column("text"), size)
+                yield _rows(own.column("item_id"), begin, shingle=shingles.view(np.int64), at=_place(shingles),
+                            words=np.full(len(shingles), size, np.int32))
 
     items = stored(benchmark.where("item_id is not null").select("item_id", "text")
-                   .mapInArrow(spread, f"id {item_type}, shingle long, at long")
+                   .mapInArrow(spread, f"id {item_type}, shingle long, at long, words int")
                    .withColumnRenamed("id", "item_id").distinct(), "items")
+    run_lengths = [r.words for r in items.select("words").distinct().collect()]
     sizes = items.groupBy("item_id").agg(F.count("shingle").alias("n"))
-    kept, wanted = F.lit(0), F.lit(0.0)
-    for most, sketch, part in reversed(SIZE_CLASSES):
-        kept, wanted = (F.when(F.col("n") <= most, x).otherwise(y) for x, y in ((sketch, kept), (part, wanted)))
-    least = F.ceil(F.least("n", "kept") * F.col("wanted") - 1e-9)
+    part = percent / 100
+    enough = ceil(log(MISSED) / log(1 - part)) if part < 1 else 1       # below it, a sketch may well have no hit at all
+    kept, least = F.lit(0), F.lit(0)
+    for most, sketch in reversed(SIZE_CLASSES):
+        sketch = max(sketch, enough)
+        kept, least = (F.when(F.col("n") <= most, x).otherwise(y) for x, y in ((sketch, kept), (max(1, least_hits(sketch, part)), least)))
+    least = F.when(F.col("n") <= F.col("kept"), F.ceil(F.col("n") * percent / 100 - 1e-9)).otherwise(least)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy("at", "shingle"))
-    sketches = stored(items.withColumn("rank", rank).join(sizes.withColumn("kept", kept).withColumn("wanted", wanted), "item_id")
+    sketches = stored(items.withColumn("rank", rank).join(sizes.withColumn("kept", kept), "item_id")
                       .where("rank <= kept").select("item_id", "shingle", "at", "n", least.alias("least")), "sketches")
 
     texts = docs.where("doc_id is not null").select("doc_id", "text", position("doc_id").alias("at"))
@@ -75,9 +97,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
             for batch in slices(batches):
                 if chosen:
                     batch = batch.filter(pa.array(has(chosen.value, batch.column("at").to_numpy(zero_copy_only=False))))
-                shingles, begin = shingle_sets(batch.column("text"), shingle_words)
-                hit = has(shared.value, _place(shingles))
-                yield _rows(batch.column("doc_id"), np.append(0, np.cumsum(hit))[begin], shingle=shingles[hit].view(np.int64))
+                for size in run_lengths:
+                    shingles, begin = shingle_sets(batch.column("text"), size)
+                    hit = has(shared.value, _place(shingles))
+                    yield _rows(batch.column("doc_id"), np.append(0, np.cumsum(hit))[begin], shingle=shingles[hit].view(np.int64))
 
         return texts.mapInArrow(found, f"id {doc_type}, shingle long").withColumnRenamed("id", "doc_id")
 
@@ -97,5 +120,8 @@ def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; rows without id stay."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item, with or without an id."""
+    text_hash = unused(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    leaks = benchmark_leaks(hashed.select(F.col(text_hash).alias("doc_id"), "text"), benchmark)
+    return hashed.join(leaks.select(F.col("doc_id").alias(text_hash)).distinct(), text_hash, "left_anti").select(*docs.columns)

@@ -1,10 +1,13 @@
 """Made-up web pages with labels, from which the main-text model learns.
 
 The attribute data-main says whether an element is main text (1) or not (0); it holds for
-all elements inside until one says otherwise.
+all elements inside until one says otherwise.  Some pages are written out; many more are put
+together from articles, places for them and things around them, each under many names.
 """
 
-PAGES = [
+from itertools import cycle, islice
+
+WRITTEN = [
     """<body><header data-main="0"><a href="/">Harbour News</a><form><input name="q"><button>Search</button></form></header>
     <nav><ul><li><a href="/a">World</a></li><li><a href="/b">Ports</a></li><li><a href="/c">Ships</a></li></ul></nav>
     <article data-main="1"><h1>New lock opens</h1><p>The new lock opened on Monday after two years of work, and the first ships passed
@@ -36,3 +39,58 @@ PAGES = [
     <p>The moon pulls at the water, and the earth turns below it, so every coast meets two bulges of water between one moonrise and the next.</p><figure><figcaption>High water in March.</figcaption></figure></article>
     <aside><p>Tide tables for the whole year are in our almanac. It costs little and lasts long.</p></aside><footer><p>Written by the coast guard. Use it at your own risk, and tell us about mistakes.</p></footer></body>""",
 ]
+
+ARTICLES = [
+    """<h1>The bridge is open again</h1><p>After ten months of repairs the old bridge carries traffic again, and the detour through the valley is closed.</p>
+    <p>Nobody was sorry.</p><ul><li><a href="/map">Map of the works</a></li><li><a href="/cost">What it cost</a></li><li><a href="/plan">Plans for the next years</a></li></ul>
+    <p>The town will look at the second arch in spring, when the water is low enough to work below it.</p>""",
+    """<h1>Eine ruhige Woche</h1><p>Am Montag blieb es trocken, und die Bauern brachten das letzte Heu ein, bevor am Abend Wolken aufzogen.</p><p>Dann kam Regen.</p>
+    <h2>Ausblick</h2><p>Zum Wochenende wird es wieder freundlich, nur an der Küste weht noch ein frischer Wind aus Norden.</p>""",
+    """<h2>Un jardin en ville</h2><p>Les voisins ont planté des tomates et des fleurs sur le toit, et tout le monde peut venir les arroser le soir.</p>
+    <blockquote>On se parle enfin.</blockquote><p>Le jardin est ouvert.</p><ol><li>Prenez un arrosoir.</li><li>Montez.</li></ol>""",
+    """<h1>Counting birds</h1><p>Short days are good for counting.</p><div>Stand still for ten minutes and write down every bird that you hear or see, even the common ones that nobody looks at.</div>
+    <table><tr><td>Crows</td><td>12</td></tr><tr><td>Wrens</td><td>3</td></tr></table><pre>sum = 15</pre><p>Send us the list</p>""",
+    """<h1>Un camino largo</h1><p>El camino sube desde el puerto hasta la ermita y baja después entre viñas hasta el pueblo, donde hay agua y sombra.</p><p>Lleva pan.</p>
+    <dl><dt>Distancia</dt><dd>Doce kilómetros</dd></dl><h3>Vuelta</h3><p>Un autobús vuelve cada hora.</p>""",
+]
+# Places of an article; plain ones put it straight into the body.
+PLACES = ["{}", '<div data-main="1">{}</div>', '<article data-main="1">{}</article>', "{}", '<main data-main="1"><div>{}</div></main>',
+          '<div class="page"><div class="body-text" data-main="1">{}</div></div>', '<section data-main="1">{}</section>', "{}",
+          '<div id="content" data-main="1"><div class="entry">{}</div></div>', '<table><tr><td data-main="1">{}</td></tr></table>']
+REMARKS = ["I have been there twice and liked it, but the way was longer than you say, so take something to drink with you.",
+           "Thanks, this helped me a lot!", "Das stimmt nicht ganz, bei uns war es schon am Sonntag so weit.", "First! Who else is reading this at night?"]
+BOXES = ["Get our best stories by mail every Friday. You can leave the list at any time.", "We use cookies to count visits. Choose what you allow.",
+         "Today only: two for the price of one, and we bring it to your door.", "Sign in or make an account to go on reading.",
+         "This site is being worked on, so some pages may be slow tonight."]
+REMARK_NAMES = "comments replies discussion feedback responses reactions remarks respond thread disqus reader-comments user-comments guestbook opinions".split()
+BOX_NAMES = """newsletter subscribe cookie consent gdpr advert ads sponsored promo banner offer signup login paywall notice alert popup modal overlay
+    announcement sidebar widget related recommended popular trending share social toolbar breadcrumb pagination author-box teaser""".split()
+EDGES = ['<header><a href="/">{0}</a> <a href="/s">Search</a></header>|<footer><p>{0}. All rights reserved.</p></footer>',
+         '<nav><ul><li><a href="/1">World</a></li><li><a href="/2">Town</a></li><li><a href="/3">Weather</a></li></ul></nav>|<footer><ul><li><a href="/t">Terms</a></li><li>{0}</li></ul></footer>',
+         '<div class="topbar">{0}</div><nav><a href="/1">One</a> <a href="/2">Two</a></nav>|<div class="bottom footer"><a href="/t">Terms</a> {0}</div>',
+         '<ul class="nav"><li><a href="/">{0}</a></li><li><a href="/n">New</a></li></ul>|<footer>Write to us. We read every letter that reaches {0}.</footer>',
+         '<nav><ul><li><a href="/x">Start</a></li><li><a href="/y">All pages of {0}</a></li></ul></nav>|<aside><h3>Most read</h3><ul><li><a href="/m">A long winter</a></li><li><a href="/o">Bread</a></li></ul><p>{0} comes out every day.</p></aside>',
+         "|", '<header><h2>{0}</h2><p>News from here and there, every day since last year.</p></header>|']
+
+
+MAIN = ' data-main="1"'
+
+
+def put_together(count: int) -> list[str]:
+    """Pages that each have an article, readers' remarks and a box or two, before, after or inside it."""
+    pages = []
+    remark_names, box_names = cycle(REMARK_NAMES), cycle(BOX_NAMES)
+    for k, (article, place, edge) in enumerate(islice(zip(cycle(ARTICLES), cycle(PLACES), cycle(EDGES)), count)):
+        name, remark = next(remark_names), [f"<p>{REMARKS[(k + i) % len(REMARKS)]}</p>" for i in range(1 + k % 3)]
+        remarks = f'<{"section" if k % 2 else "div"} class="{name}" data-main="0"><h3>{name.title()}</h3>{"".join(f"<div>{r}</div>" for r in remark)}</{"section" if k % 2 else "div"}>'
+        boxes = [f'<div {"id" if k % 3 else "class"}="{next(box_names)}" data-main="0"><p>{BOXES[(k + i) % len(BOXES)]}</p></div>' for i in range(3)]
+        top, bottom = edge.format("The Daily Page").split("|")
+        plain = place == "{}"
+        inside = article.replace("</p>", f"</p>{boxes[0]}", 1) + (remarks if k % 4 == 0 else "")
+        furniture = [f'<div data-main="0">{x}</div>' if plain and x else x for x in (top, bottom)]
+        pages.append(f'<body{MAIN if plain else ""}>{furniture[0]}{boxes[1]}{place.format(inside)}'
+                     f'{remarks if k % 4 else ""}{boxes[2]}{furniture[1]}</body>')
+    return pages
+
+
+PAGES = WRITTEN + put_together(60)

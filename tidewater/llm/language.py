@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.llm.storage import unused
 from tidewater.llm.words import LOWER, slices, utf8
 
 SAMPLE_DOCUMENTS = 400      # labelled documents per language at most
-SAMPLE_BYTES = 100_000      # bytes kept of the samples of all languages together
+TEXT_CHARS = 250            # characters at the beginning of each that are learned from
+LANGUAGE_BYTES = 25_000     # characters learned from per language at most
 LANE = 256                  # a text is parsed in stretches of this many bytes, all at once
 FAR_WORSE = 1.4             # times the bits per byte of labelled texts; a text that needs more is in another language
 FREE_PHRASES = 3            # phrases of a text that don't speak against a language, as short texts have few others
@@ -125,21 +127,23 @@ class PhraseCounter:
 def labelled_texts(labelled: DataFrame) -> dict[str, list[str]]:
     """Beginnings of at most SAMPLE_DOCUMENTS documents a language, in the order of a hash of their id."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (usable.select("lang", "doc_id", F.substring("text", 1, 2000).alias("text"))
-            .withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= SAMPLE_DOCUMENTS)
-            .withColumn("text", F.expr(f"left(text, {SAMPLE_BYTES // SAMPLE_DOCUMENTS})"))
-            .select("lang", "text", "_at").collect())
+    order = Window.partitionBy("lang").orderBy("place", "row")
+    keyed = usable.select("lang", "text", F.xxhash64("doc_id").alias("place"), F.xxhash64("doc_id", "text").alias("row"))
+    # Hashes alone are ranked; the few texts chosen are fetched after it.
+    chosen = (keyed.select("lang", "place", "row").withColumn("at", F.row_number().over(order)).where(F.col("at") <= SAMPLE_DOCUMENTS)
+              .groupBy("lang", "place", "row").agg(F.min("at").alias("at")))
+    rows = (keyed.join(F.broadcast(chosen), ["lang", "place", "row"])
+            .select("lang", F.expr(f"left(text, {TEXT_CHARS})").alias("text"), "at")
+            .dropDuplicates(["lang", "at"]).collect())
     texts: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r["_at"])):
+    for row in sorted(rows, key=lambda r: (r.lang, r["at"])):
         texts.setdefault(row.lang, []).append(row.text)
     return texts
 
 
 def samples_of(texts: dict[str, list[str]]) -> dict[str, str]:
-    """One text per language; the languages share SAMPLE_BYTES equally."""
-    share = SAMPLE_BYTES // max(1, len(texts))
-    return {lang: "\n".join(own)[:share] for lang, own in texts.items()}
+    """One text of LANGUAGE_BYTES at most per language, however many there are."""
+    return {lang: "\n".join(own)[:LANGUAGE_BYTES] for lang, own in texts.items()}
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -154,16 +158,17 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(counter)
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
     text = F.lower("text") if "text" in names else F.lit(None).cast("string")
-    rows = docs.select(*names, text.alias("_lower"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    lower, letter = unused(docs, "lower"), unused(docs, "letter")
+    rows = docs.select(*names, text.alias(lower), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letter))
     kept = docs.select(*names).schema
     schema = kept.add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = shared.value
-        for batch in slices(batches, "_lower"):
-            letters = batch.column("_letters").to_numpy(zero_copy_only=False)
+        for batch in slices(batches, lower):
+            letters = batch.column(letter).to_numpy(zero_copy_only=False)
             if counter.languages:
-                rates = counter.rates(batch.column("_lower"))
+                rates = counter.rates(batch.column(lower))
                 best = rates.argmin(axis=1)
                 least = rates[np.arange(len(rates)), best]
                 rest = rates.copy()
@@ -185,8 +190,9 @@ def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     One half of the labelled texts shows what the languages look like, the other half how
     many bits per byte a text in its own language needs.  A text that needs far more even
-    in its best language is in none of them, and neither is one without letters.  Where a
-    language has a single labelled text, or nothing is labelled, there is no such limit.
+    in its best language is in none of them, unless it has a label itself, and neither
+    is one without letters.  Where a language has a single labelled text, or nothing is
+    labelled, there is no such limit.
     """
     texts = {lang: list(dict.fromkeys(own)) for lang, own in labelled_texts(labelled.where("lang != 'und'")).items()}
     counter = PhraseCounter(samples_of({lang: own[::2] for lang, own in texts.items()}))
@@ -202,14 +208,16 @@ def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, limits = shared.value
-        for batch in slices(batches, "_lower"):
-            rates, sizes = counter.rates(batch.column("_lower")), np.diff(utf8(batch.column("_lower"))[1])
+        for batch in slices(batches, lower):
+            rates, sizes = counter.rates(batch.column(lower)), np.diff(utf8(batch.column(lower))[1])
             best = rates.argmin(axis=1)
             free = FREE_PHRASES * np.array(counter.bits)[best] / np.maximum(sizes, 1)
             near = rates[np.arange(len(rates)), best] <= limits[best] + free
-            yield batch.select(names).filter(pa.array(near))
+            yield batch.select(names).filter(pa.array(near | batch.column(has_label).to_numpy(zero_copy_only=False)))
 
-    return with_letters.withColumn("_lower", F.lower("text")).mapInArrow(known, docs.schema)
+    lower, has_label = unused(docs, "lower"), unused(docs, "has_label")
+    own = F.coalesce(F.col("lang") != "und", F.lit(False)) if "lang" in names else F.lit(False)
+    return with_letters.withColumns({lower: F.lower("text"), has_label: own}).mapInArrow(known, docs.schema)
 
 
 def held_out(doc_id: str = "doc_id"):

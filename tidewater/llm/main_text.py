@@ -24,7 +24,8 @@ from tidewater.llm.words import slices
 # Elements whose content is no text of the page.
 HIDDEN = "script|style|title|textarea|noscript|template|svg|select|iframe|object"
 TAG = re.compile(rf"<(?:!--(?:.*?-->|.*)|(?:{HIDDEN})\b[^>]*(?<=/)>|({HIDDEN})\b.*?(?:</\1\s*>|\Z)"
-                 r"|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|/?[a-z][^>]*>)", re.I | re.S)
+                 r"|[!?][^>]*>?|(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|/?[a-z][^>]*+>)", re.I | re.S)
+OPENED = re.compile("<[a-z/!?]", re.I)
 INLINE = frozenset("a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label link mark meta "
                    "output q s samp small source span strike strong sub sup time tt u var wbr br "
                    # Formulas.
@@ -35,6 +36,7 @@ EMPTY = frozenset("area base col embed hr img input link meta param source track
 # An element that ends when one of the same set begins, and the elements that keep it from ending.
 ENDS = {t: own for own in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in own}
 KEEPS = frozenset("ul ol dl table body article main section div".split())
+LANDMARKS = frozenset("header nav footer aside article main form".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 LABEL = re.compile(r'data-main="([01])"')
 
@@ -57,7 +59,11 @@ class Page:
                 self.size[node] += len(text)
                 self.ended[node] = text[-1] in ".!?:;"
 
-        for tag in TAG.finditer(source):
+        # An unclosed tag at the end hides what follows it, as in a browser.
+        last = source.rfind(">") + 1
+        opened = OPENED.search(source, last)
+        source = source[:opened.start()] if opened else source
+        for tag in TAG.finditer(source, 0, last):
             if tag.start() > at:
                 pieces.append(source[at:tag.start()])
                 if links:
@@ -103,19 +109,23 @@ class Page:
         flush()
 
     def features(self) -> list[list[str]]:
-        """What is known of each node: tag, name words of its own or the nearest node around it that has
-        some, share of links, length and end of its text."""
+        """What is known of each node: tag, the nearest landmark around it, name words of its own or the
+        nearest node around it that has some, share of links, length and end of its text."""
         size, linked = self.size.copy(), self.linked.copy()
         for i in range(len(size) - 1, 0, -1):
             size[self.parent[i]] += size[i]
             linked[self.parent[i]] += linked[i]
-        out, around = [], []
+        out, around, landmarks = [], [], []
         for i, tag in enumerate(self.tags):
             own = ["tag " + tag]
             names = {w for names in NAMES.findall(self.attributes[i]) for w in re.findall("[a-z]+", names.lower())} \
                 if self.attributes[i] else set()
             own += ["name " + w for w in names] or (["in " + w for w in around[self.parent[i]]] if i else [])
             around.append(names or (around[self.parent[i]] if i else names))
+            if not around[i]:
+                own.append("no name")
+            landmarks.append(tag if tag in LANDMARKS or not i else landmarks[self.parent[i]])
+            own.append("under " + landmarks[i])
             if size[i]:
                 own.append(f"links {min(3, 4 * linked[i] // size[i])}")
             if self.size[i]:

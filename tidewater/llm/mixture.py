@@ -81,21 +81,28 @@ def pack_mixture(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.  Every
     token lies in one piece; the pieces of a sequence have no gap.  A null or empty text
     is its end id alone; documents without a source share a queue; repeated rows are
-    packed as often as they occur.  Other columns are dropped.
+    packed as often as they occur.  Other columns are dropped.  Every packer aims at the
+    sources' shares of all tokens, or at ``mixture`` (source to weight).
     """
     texts = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     tokens = stored(tokenized(texts, tokenizer, end_id, ["source"]), "tokens")
     packers = 1 + (tokens.agg(F.sum("n_tokens")).first()[0] or 0) // PACKER_TOKENS
     tokens = tokens.withColumn("packer", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(packers)))
 
-    # What each source has got from earlier packers, against its share of all they packed.
+    # What each source has got from earlier packers, against its share of all that they packed.
     dealt = tokens.groupBy("packer", "source").agg(F.sum("n_tokens").alias("n"))
-    whole = dealt.groupBy("packer").agg(F.sum("n").alias("of_packer"))
-    sources = dealt.groupBy("source").agg((F.sum("n") / F.lit(packers)).alias("fair"))
-    before = Window.partitionBy("source").orderBy("packer").rowsBetween(Window.unboundedPreceding, -1)
-    owed = (dealt.join(sources, "source").withColumn("owed", F.coalesce(F.sum(F.col("fair") - F.col("n")).over(before), F.lit(0.0)))
-            .join(whole, "packer").select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "source",
-                                          F.lit(-1).cast("long").alias("n_tokens"), F.lit(None).cast("binary").alias("ids"), "packer", "owed"))
+    shares = dealt.groupBy("source").agg(F.sum("n").cast("double").alias("share"))
+    if mixture:
+        weights = F.create_map(*(F.lit(x) for pair in mixture.items() for x in (pair[0], float(pair[1]))))
+        shares = shares.withColumn("share", F.coalesce(weights[F.col("source")], F.lit(0.0)))
+    sum_of_shares = shares.agg(F.sum("share")).first()[0] or 1.0
+    earlier = Window.orderBy("packer").rowsBetween(Window.unboundedPreceding, -1)
+    whole = dealt.groupBy("packer").agg(F.sum("n").alias("n")).select("packer", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("packed"))
+    got = F.coalesce(F.sum("n").over(earlier.partitionBy("source").orderBy("packer")), F.lit(0))
+    owed = (dealt.withColumn("got", got).join(shares, "source").join(whole, "packer")
+            .select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "source", F.lit(-1).cast("long").alias("n_tokens"),
+                    F.lit(None).cast("binary").alias("ids"), "packer",
+                    (F.col("share") / sum_of_shares * F.col("packed") - F.col("got")).alias("owed"), "share"))
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -103,10 +110,11 @@ def pack_mixture(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
     def pack(table: pa.Table) -> pa.Table:
         sizes, names = table["n_tokens"].to_numpy(), table["source"].to_pylist()
         owed = {names[i]: table["owed"][int(i)].as_py() for i in np.flatnonzero(sizes < 0)}
+        shares = {names[i]: table["share"][int(i)].as_py() for i in np.flatnonzero(sizes < 0)}
         members: dict[str, list[int]] = {}
         for i in np.flatnonzero(sizes > 0).tolist():
             members.setdefault(names[i], []).append(i)
-        pieces = fill_windows({s: sizes[own].tolist() for s, own in sorted(members.items())}, owed, window, mixture)
+        pieces = fill_windows({s: sizes[own].tolist() for s, own in sorted(members.items())}, owed, window, shares)
         kind, ids = encoder(tokenizer).dtype, table["ids"]
         rows = np.array([members[s][item] for s, item, *_ in pieces], np.int64)
         start, length, number, offset = np.array([p[2:] for p in pieces], np.int64).reshape(-1, 4).T
@@ -116,7 +124,7 @@ def pack_mixture(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
         return pa.table({"doc_id": table["doc_id"].take(rows), "source": table["source"].take(rows), "start": start, "length": length,
                          "ids": pa.array(cut, pa.binary()), "doc_tokens": sizes[rows], "sequence_id": number + (packer << 32), "offset": offset})
 
-    return tokens.withColumn("owed", F.lit(0.0)).unionByName(owed).groupBy("packer").applyInArrow(pack, schema)
+    return tokens.withColumns({"owed": F.lit(0.0), "share": F.lit(0.0)}).unionByName(owed).groupBy("packer").applyInArrow(pack, schema)
 
 
 def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import stored, unused
 from tidewater.operators.ranking import positions
 
 PROBES = 255            # candidates of a boundary in each round
 TOLERANCE = 0.001       # allowed error of a boundary, as a part of a shard
+GROUP = 0.04            # equal texts of up to this part of a shard stay together
 HALF = 53               # a row's place is two whole numbers of 53 bits, compared one after the other
 
 
@@ -74,30 +75,40 @@ def find_boundaries(rows: DataFrame, shards: int) -> list[int]:
                 del between[k]
             else:
                 between[k] = (a, b)
-    return [found[k] for k in range(len(wanted))]
+    # A boundary within equal texts moves to the nearer edge of their group, unless it is large.
+    groups = {v: (v >> HALF << HALF, (v >> HALF) + 1 << HALF) for v in set(found.values())}
+    values = sorted({*groups, *(edge for edges in groups.values() for edge in edges)})
+    at = dict(zip(values, below(values)[0].tolist())) if values else {}
+    for v, (a, b) in groups.items():
+        if at[b] - at[a] <= GROUP * int(size[-1]) / shards:
+            groups[v] = a if at[v] - at[a] <= at[b] - at[v] else b
+        else:
+            groups[v] = v
+    return sorted(groups[found[k]] for k in range(len(wanted)))
 
 
 def shards_of_equal_bytes(rows: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0) to rows with ``doc_id``, ``size`` and ``text_hash``.
 
-    Rows are ordered by their text's hash, so equal texts share a shard unless a boundary
-    must cut a large group of them; within such a group a hash of the id decides.  Null
-    hashes and ids are ordinary values.  Equal rows get different slots.
+    Rows are ordered by their text's hash, so equal texts share a shard, unless they take
+    more than a small part of one and a boundary falls among them; within such a group a hash
+    of the id decides.  Null hashes and ids are ordinary values.  Equal rows get different slots.
     """
-    rows = stored(rows.withColumn("high", F.shiftrightunsigned(F.coalesce("text_hash", F.lit(0)), 64 - HALF))
-                  .withColumn("low", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HALF)), "sizes")
-    edges = _places_of(find_boundaries(rows, shards))
+    high, low = unused(rows, "high"), unused(rows, "low")
+    rows = stored(rows.withColumn(high, F.shiftrightunsigned(F.coalesce("text_hash", F.lit(0)), 64 - HALF))
+                  .withColumn(low, F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HALF)), "sizes")
+    edges = _places_of(find_boundaries(rows.select(F.col(high).alias("high"), F.col(low).alias("low"), "size"), shards))
     names = rows.columns
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            places = _places(*(b.column(names.index(c)).to_numpy(zero_copy_only=False) for c in ("high", "low")))
+            places = _places(*(b.column(names.index(c)).to_numpy(zero_copy_only=False) for c in (high, low)))
             shard = edges.searchsorted(places, side="right").astype(np.int32)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(shard)], names=[*names, "shard"])
 
     placed = positions(rows.mapInArrow(assign, rows.select("*").schema.add("shard", "integer")),
-                       [F.col("high"), F.col("low"), F.col("doc_id")], group_cols=["shard"], pos_col="slot")
-    return placed.withColumn("slot", F.col("slot") - 1).drop("high", "low")
+                       [F.col(high), F.col(low), F.col("doc_id")], group_cols=["shard"], pos_col="slot")
+    return placed.withColumn("slot", F.col("slot") - 1).drop(high, low)
 
 
 def document_shards_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.bitmaps import bitmap, has, position
 from tidewater.llm.components import connected_components
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import stored, unused
 from tidewater.llm.words import mix, shingle_sets, slices
 
 SEEDS, STARTS = 8, 8            # samples of a set: orders of the shingles, places where a sample starts in each
@@ -206,10 +206,14 @@ def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of every group of similar ones, with all columns.
 
-    Of rows that share this id, one stays.  Rows without an id all stay.
+    Rows with the same id and text are one document, and rows with the same id but quite
+    different texts are several.  Rows without an id all stay.
     """
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    first = (similar_documents(hashed, shingle_words, percent, also=("_text_hash",)).where("doc_id = component_id")
-             .groupBy("doc_id").agg(F.min("_text_hash").alias("_text_hash")))
-    key = ["doc_id", "_text_hash"]
+    text_hash = unused(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    rows = hashed.where("doc_id is not null").select(
+        F.xxhash64("doc_id", text_hash).alias("doc_id"), "text", F.struct("doc_id", text_hash).alias("row"))
+    first = (similar_documents(rows, shingle_words, percent, also=("row",)).groupBy("component_id")
+             .agg(F.min("row").alias("row")).select("row.*"))
+    key = ["doc_id", text_hash]
     return hashed.join(first, key).dropDuplicates(key).select(*docs.columns).unionByName(docs.where("doc_id is null"))

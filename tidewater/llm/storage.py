@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.session import checkpoint_dir, output_root
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the cluster's shared checkpoint folder."""
     root = checkpoint_dir(spark) or output_root(spark)

@@ -96,7 +96,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     count = np.diff(first)
     sums = np.zeros(len(words), np.uint64)
     for k in range(size):
-        sums[:len(words) - k] += words[k:] * _ORDER_CODES[k]
+        sums[:max(len(words) - k, 0)] += words[k:] * _ORDER_CODES[k]
     row = np.repeat(np.arange(len(count)), count)
     whole = np.arange(len(words)) + size <= first[1:][row]
     for i in np.flatnonzero((count > 0) & (count < size)):
