@@ -1,8 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.plans.keyed import leaderboard_scores
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import jobs as J
 from tidewater.streaming import sinks as K
@@ -86,3 +88,32 @@ def test_live_board_skips_redelivered_writes_and_needs_its_state(spark, tmp_path
     assert [(r.member, r.score) for r in top] == [("ann", 6.0)]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         update(board([(3, "ZINCRBY", "ann", 1)]), 7)
+
+
+def test_live_board_does_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    # Made-up score writes, dealt to batches at random.
+    rng = random.Random(4)
+    rows = [(seq, "board:t", rng.choice(["ZADD", "ZINCRBY", "zincrby", "ZREM"]), rng.choice("abcd"), float(rng.randint(1, 9))) for seq in range(80)]
+    rows = rows + rows[:5]
+    rng.shuffle(rows)
+    schema = "seq bigint, key string, op string, field string, score double"
+    update = J.leaderboard_batch_update("board:t", str(tmp_path / "state"), str(tmp_path / "top"))
+    for batch in range(3):
+        update(spark.createDataFrame(rows[batch::3], schema), batch)
+    top = spark.read.parquet(str(tmp_path / "top" / "batch_id=2")).collect()
+    want = leaderboard_scores(spark.createDataFrame([(s, k, op.upper(), *r) for s, k, op, *r in rows], schema)).collect()
+    assert {(r.member, r.score) for r in top} == {(r.member, r.score) for r in want}
+    assert spark.read.parquet(str(tmp_path / "state" / "batch_id=2")).count() < 40
+
+
+def test_state_of_windows_shrinks_once_they_close(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hours = 3600
+    _write_batches(spark, src, [[("a", 0, k, "x", k) for k in range(50)], [("a", 0, 50, "x", 9 * hours)],
+                                [("a", 0, 51, "x", 18 * hours), ("a", 0, 51, "x", 18 * hours)]])
+    query = K.run_available(J.windowed_word_counts_stream(file_stream(spark, src, SCHEMAS["topic_messages"], 1)), out, ckpt)
+    query.awaitTermination()
+    held = [max(s.numRowsTotal for s in p.stateOperators) for p in query.recentProgress if p.stateOperators]
+    assert max(held) >= 50 and held[-1] <= 3
+    counts = K.latest_from_changelog(spark, out, "window_start timestamp, window_end timestamp, word string, n bigint", ["window_start", "word"])
+    assert counts.agg(F.sum("n")).first()[0] == 52

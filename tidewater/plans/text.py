@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import BLANKS, word_tokens
 from tidewater.operators.ranking import positions
-from tidewater.session import cut_lineage, new_run_dir
+from tidewater.session import cut_lineage, new_run_dir, publish_run
 from tidewater.sources.tables import read_table
 
 
@@ -174,6 +174,7 @@ def text_export_job(spark, root):
     """Write '(word,n)' lines and return them as read back from the output folder."""
     out = write_text_lines(tuple_lines(word_count(_lines(spark, root))),
                            new_run_dir(spark, "text_export"))
+    publish_run(spark, "text_export", out)
     return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from tidewater.functions.columns import ipv4_number, packed_time, unit_interval_hash, url_host
 from tidewater.operators.ranking import positions, top_n_per_group
-from tidewater.session import new_run_dir
+from tidewater.operators.sampling import bernoulli_sample, sample_exact_with_replacement, sample_with_replacement
+from tidewater.session import new_run_dir, publish_run
 from tidewater.sources.tables import SCHEMAS, read_table
 
 LOG_COLUMNS = [f.name for f in SCHEMAS["access_log"].fields]
@@ -151,8 +152,8 @@ def quarantined_log(log: DataFrame) -> DataFrame:
 
 def ingest_access_log(log: DataFrame, out_dir: str) -> dict:
     """Write the clean table to ``out_dir/clean`` and failing rows with their reason to
-    ``out_dir/quarantine``; a rerun replaces both.  Returns paths and row counts,
-    gathered as observed metrics during the writes (no extra pass)."""
+    ``out_dir/quarantine``; a rerun replaces both.  Returns paths and row counts, gathered
+    as observed metrics during the writes; the counts are also written to ``out_dir/counts``."""
     from pyspark.sql import Observation
 
     passed_obs, failed_obs = Observation("passed"), Observation("quarantined")
@@ -160,8 +161,10 @@ def ingest_access_log(log: DataFrame, out_dir: str) -> dict:
     clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
     bad = quarantined_log(log).observe(failed_obs, F.count(F.lit(1)).alias("rows"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine",
-            "passed": passed_obs.get["rows"], "quarantined": failed_obs.get["rows"]}
+    counts = {"passed": passed_obs.get["rows"], "quarantined": failed_obs.get["rows"]}
+    (log.sparkSession.createDataFrame([tuple(counts.values())], "passed long, quarantined long")
+     .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts"))
+    return {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine", **counts}
 
 
 def _counted(log: DataFrame) -> DataFrame:
@@ -248,13 +251,8 @@ def approx_top_urls(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_access_log(log: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Keep each row with probability ``fraction``; the choice hashes the row, the seed
-    and the number of the copy, so it repeats on any partitioning and copies of a row
-    are kept independently."""
-    copies = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    return (numbered.filter(unit_interval_hash(seed, *LOG_COLUMNS, "_copy") < F.lit(fraction))
-            .select(*LOG_COLUMNS))
+    """Keep each row, also each of several equal ones, with probability ``fraction``."""
+    return bernoulli_sample(log.select(*LOG_COLUMNS), fraction, seed)
 
 
 def sample_exact_rows(log: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame:
@@ -424,6 +422,16 @@ def status_breakdown_job(spark, root):
     return status_breakdown(_log(spark, root))
 
 
+def sample_with_replacement_job(spark, root):
+    """A resample of the whole log in which each request is drawn once on average."""
+    return sample_with_replacement(_log(spark, root))
+
+
+def sample_exact_with_replacement_job(spark, root):
+    """1,000 requests drawn with replacement."""
+    return sample_exact_with_replacement(_log(spark, root))
+
+
 def referer_hosts_job(spark, root):
     return referer_hosts(_log(spark, root))
 
@@ -439,13 +447,16 @@ def url_error_rates_job(spark, root):
 def access_log_ingest_job(spark, root):
     """Validate and type the log, write clean and quarantined rows, return the clean
     table as written."""
-    result = ingest_access_log(_log(spark, root), new_run_dir(spark, "access_log_ingest"))
+    out = new_run_dir(spark, "access_log_ingest")
+    result = ingest_access_log(_log(spark, root), out)
+    publish_run(spark, "access_log_ingest", out)
     return spark.read.schema(CLEAN_LOG_SCHEMA).parquet(result["clean"])
 
 
 def host_report_job(spark, root):
     """Write the per-host report folders and return the rows read back from them."""
     out = write_host_report(host_report(_log(spark, root)), new_run_dir(spark, "host_report"))
+    publish_run(spark, "host_report", out)
     schema = "rank int, url string, hits bigint, host string"
     return spark.read.schema(schema).parquet(out).select("host", "rank", "url", "hits")
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job relies on; applied by build_session and by ensure_job_settings.
 JOB_SETTINGS = {
@@ -71,6 +73,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/tidewater-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _finished_runs(spark: SparkSession, job: str) -> str:
+    return f"{output_root(spark)}/tidewater-runs/{job}-finished"
+
+
+def publish_run(spark: SparkSession, job: str, out_dir: str) -> None:
+    """Make ``out_dir`` the job's current output, once it is complete.
+
+    Readers that ask ``latest_run`` see this run from now on; earlier folders stay as they are.
+    """
+    (spark.range(1).select(F.lit(out_dir).alias("folder"), F.lit(time.time_ns()).alias("finished"))
+     .coalesce(1).write.mode("append").parquet(_finished_runs(spark, job)))
+
+
+def latest_run(spark: SparkSession, job: str) -> str:
+    """The folder of the job's newest complete run."""
+    runs = spark.read.schema("folder string, finished long").parquet(_finished_runs(spark, job))
+    return runs.agg(F.max_by("folder", "finished")).first()[0]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` so later stages read fixed partitions.
 

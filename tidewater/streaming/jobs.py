@@ -5,7 +5,8 @@ with the batch jobs, so a stream and its batch counterpart agree row for row.
 Stateful results run in update mode into a changelog (see ``sinks``), which
 keeps per-batch output proportional to what changed; the full-table mode is
 used only where every key must be emitted each batch.  Event-time windows are
-bounded by a watermark; messages are de-duplicated without one, so none is lost.
+bounded by a watermark, and so is the memory of messages seen there; running totals
+remember all message keys, so none is lost.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.functions.columns import ipv4_number, packed_time, url_host, word_tokens
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.range_join import interval_buckets
+from tidewater.plans.keyed import leaderboard_ranks
 from tidewater.plans.text import word_counts
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+BOARD_WRITE = ["seq", "key", "op", "field", "score"]
 
 
 def messages_once(messages: DataFrame) -> DataFrame:
@@ -56,8 +59,12 @@ def topic_word_counts_stream(messages: DataFrame, topics: list[str] | None = Non
 def windowed_word_counts_stream(messages: DataFrame, size: str = "10 seconds",
                                 slide: str | None = None, delay: str = "2 hours") -> DataFrame:
     """Word counts per event-time window of message time (tumbling when ``slide`` is
-    None), each message once; state older than the watermark is dropped."""
-    text = message_text(messages_once(messages)).withWatermark("ts", delay)
+    None), each message once; state older than the watermark is dropped.
+
+    A message later than ``delay`` is left out.  Its repeats carry the same time, so keys need
+    remembering for no longer than windows."""
+    once = messages.withWatermark("ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    text = message_text(once)
     words = text.select("ts", F.explode(word_tokens("text")).alias("word"))
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
     counts = words.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
@@ -156,66 +163,35 @@ def phones_present(latest_events: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- live leaderboard
 
-def _board_summary(batch: DataFrame, board: str) -> DataFrame:
-    """Per member, what a batch of sorted-set writes does: its last reset (ZADD
-    value or ZREM) and the increments after it."""
-    w = (batch.filter(F.col("key") == board).withColumn("op", F.upper("op"))
-              .dropDuplicates(["seq"]).select(F.col("field").alias("member"), "seq", "op", "score"))
-    is_reset = F.col("op").isin("ZADD", "ZREM")
-    resets = w.groupBy("member").agg(
-        F.max(F.when(is_reset, F.col("seq"))).alias("_rs"),
-        F.max_by("op", F.when(is_reset, F.col("seq"))).alias("_rop"),
-        F.max_by("score", F.when(is_reset, F.col("seq"))).alias("_rscore"))
-    rs = resets.select(F.col("member").alias("_rmember"), "_rs")
-    inc = (w.filter((F.col("op") == "ZINCRBY") & F.col("score").isNotNull())
-            .join(rs, F.col("member").eqNullSafe(F.col("_rmember")), "left")
-            .filter(F.col("_rs").isNull() | (F.col("seq") > F.col("_rs")))
-            .groupBy(F.col("member").alias("_imember")).agg(F.sum("score").alias("_inc")))
-    joined = resets.join(inc, F.col("member").eqNullSafe(F.col("_imember")), "full")
-    return joined.select(F.coalesce("member", "_imember").alias("member"), "_rop", "_rscore",
-                         "_inc")
+def effective_writes(commands: DataFrame) -> DataFrame:
+    """The sorted-set writes that can still matter: each member's last reset and the increments after it.
+
+    Leaving out the others changes no score, now or after any further writes, in whatever
+    order those arrive.  Repeated deliveries collapse.
+    """
+    writes = commands.select(*BOARD_WRITE).dropDuplicates(["seq"]).withColumn("_member", F.struct("key", "field"))
+    reset = F.max(F.when(F.upper("op").isin("ZADD", "ZREM"), F.col("seq")))
+    resets = writes.groupBy("_member").agg(reset.alias("_reset"))
+    return writes.join(resets, "_member").where(F.col("_reset").isNull() | (F.col("seq") >= F.col("_reset"))).select(*BOARD_WRITE)
 
 
 def leaderboard_batch_update(board: str, state_dir: str, top_dir: str, k: int = 6):
-    """foreachBatch function keeping a board's member scores and its top ``k``.
+    """foreachBatch function keeping a board's effective writes and its top ``k``.
 
-    The member table of batch n is the table of batch n-1 merged with the batch's
-    summary and written under batch n, so a replayed batch recomputes the same
-    folder; the top ``k`` is refreshed after every batch.
+    The writes kept after batch n are those of batch n-1 and of the batch itself, without
+    what they make void, in a folder for batch n; so a replayed batch writes the same
+    folder again, and the order in which writes arrive does not matter.  The top ``k`` is
+    refreshed after every batch.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        schema = "member string, score double, present boolean, last_seq bigint"
-        prev = (spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id - 1}")
-                if batch_id > 0 else spark.createDataFrame([], schema))
-        # A write delivered again in a later batch has been applied already.
-        applied = prev.agg(F.max("last_seq")).first()[0]
-        if applied is not None:
-            batch = batch.filter(F.col("seq") > applied)
-        newest = batch.filter(F.col("key") == board).agg(F.max("seq")).first()[0]
-        last_seq = newest if newest is not None else applied
-        summary = _board_summary(batch, board)
-        summary = summary.withColumnRenamed("member", "_smember")
-        m = prev.join(summary, F.col("member").eqNullSafe(F.col("_smember")), "full")
-        member = F.coalesce(F.col("member"), F.col("_smember"))
-        reset_add = F.col("_rop") == "ZADD"
-        reset_rem = F.col("_rop") == "ZREM"
-        base_score = (F.when(reset_add, F.col("_rscore")).when(reset_rem, F.lit(0.0))
-                       .otherwise(F.coalesce(F.col("score"), F.lit(0.0))))
-        base_present = (F.when(reset_add, F.lit(True)).when(reset_rem, F.lit(False))
-                         .otherwise(F.coalesce(F.col("present"), F.lit(False))))
-        new = m.select(member.alias("member"),
-                       (base_score + F.coalesce("_inc", F.lit(0.0))).alias("score"),
-                       (base_present | F.col("_inc").isNotNull()).alias("present"),
-                       F.lit(last_seq).cast("long").alias("last_seq"))
-        new.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-        cur = spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id}")
-        order = [F.desc_nulls_last("score"), F.asc_nulls_last("member")]
-        top = cur.filter("present").orderBy(*order).limit(k)
-        from pyspark.sql import Window
-        top = top.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
-        top.select("rank", "member", "score").write.mode("overwrite").parquet(
-            f"{top_dir}/batch_id={batch_id}")
+        new = batch.where(F.col("key") == board).select(*BOARD_WRITE)
+        if batch_id:
+            new = new.unionByName(spark.read.schema(new.schema).parquet(f"{state_dir}/batch_id={batch_id - 1}"))
+        effective_writes(new).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        kept = spark.read.schema(new.schema).parquet(f"{state_dir}/batch_id={batch_id}")
+        (leaderboard_ranks(kept, 0, k - 1).select("rank", "member", "score")
+         .write.mode("overwrite").parquet(f"{top_dir}/batch_id={batch_id}"))
     return update
 
 
