@@ -27,10 +27,10 @@ from tidewater.llm.words import row_sums, slices, utf8
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 REMEMBERED = 80_000             # stretches of text whose ids a worker keeps, as many again if used lately
 SLICE_BYTES = 1 << 19           # text aligned at once
-LINK_BYTES = 8 << 20            # links counted or looked up at once
+LINK_BYTES = 2 << 20            # links counted or looked up at once
 NEAR = 8                        # token ends tried around the middle of all intervals at once
 COMMON = 1 << 20                # most frequent id pairs that every task looks up in memory
-HELD = 1 << 20                  # id pairs that a task adds up before it passes them on
+HELD = 1 << 18                  # id pairs that a task adds up before it passes them on
 SPACE_MARK = "▁"
 JOINED = re.compile(rf"[^{SPACE_MARK}]{SPACE_MARK}|\n|[a-zß-ÿ][{re.escape(''.join(map(chr, np.flatnonzero(MARK))))}]")
 
@@ -272,6 +272,7 @@ def _added_up(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 def link_counts(groups: DataFrame) -> DataFrame:
     """How often each id pair is linked: pair, n, and best, whether no id of A is linked to B's more often."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _loaded.clear()     # a worker that has aligned texts gives their memory back
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in slices(batches, "links", LINK_BYTES):
             column = batch.column("links")
