@@ -25,10 +25,13 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tidewater-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared folder and read back."""
+def stored(df: DataFrame, name: str, row_group_bytes: int = 128 << 20) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read back.
+
+    Writers and readers hold a whole row group of a column in memory; choose fewer bytes for long rows.
+    """
     path = shared_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.block.size", row_group_bytes).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -28,6 +28,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 REMEMBERED = 80_000             # stretches of text whose ids a worker keeps, as many again if used lately
 SLICE_BYTES = 1 << 19           # text aligned at once
 LINK_BYTES = 2 << 20            # links counted or looked up at once
+ROW_GROUP = 16 << 20            # bytes of links that a reader holds at once
 NEAR = 8                        # token ends tried around the middle of all intervals at once
 COMMON = 1 << 20                # most frequent id pairs that every task looks up in memory
 HELD = 1 << 18                  # id pairs that a task adds up before it passes them on
@@ -253,11 +254,11 @@ def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
             pairs = ids_a[link_a].astype("<u8") << np.uint64(32) | ids_b[link_b]
             n_groups = row_sums(last_b, first_b)
             begin = 8 * (first_a + first_b - np.append(0, np.cumsum(n_groups)))
-            data = memoryview(pairs).cast("B")
+            # From buffers: pyarrow never frees memoryviews that it turns into an array.
+            links = pa.BinaryArray.from_buffers(pa.binary(), len(n_groups), [None, pa.py_buffer(begin.astype("<i4")), pa.py_buffer(pairs)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.diff(first_a)), pa.array(np.diff(first_b)), pa.array(n_groups),
-                group_texts(own, ids_a, ids_b, last_a, last_b, first_a, first_b),
-                pa.array([data[a:b] for a, b in zip(begin.tolist(), begin[1:].tolist())], pa.binary())], names=schema.names)
+                group_texts(own, ids_a, ids_b, last_a, last_b, first_a, first_b), links], names=schema.names)
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(align, schema)
 
@@ -340,6 +341,6 @@ def aligned_documents_job(spark: SparkSession, root: str) -> DataFrame:
     groups = token_groups(spark.read.parquet(f"{root}/documents.parquet"), os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     with small_batches(spark):
-        groups = stored(groups.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "token-groups")
+        groups = stored(groups.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "token-groups", ROW_GROUP)
     figures = link_figures(groups)
     return figures.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
