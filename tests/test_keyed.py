@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.plans import keyed as K
 from tests import keyed_replay as R
@@ -120,3 +121,23 @@ def test_counter_and_board_edge_cases(spark):
     assert got == {"cnt:a": (6, 2), "cnt:b": (0, 0)}
     scores = {(r.board, r.member): r.score for r in K.leaderboard_scores(_cmds(spark, rows)).collect()}
     assert scores == {("board:z", "m"): 1.5}
+
+
+@pytest.mark.parametrize("bits", [0, 3])
+def test_small_blocks_give_the_same_state(spark, data_root, bits):
+    commands = K._commands(spark, f"{data_root}/sf0.01")
+    rows = _rows(spark, f"{data_root}/sf0.01")
+    assert {r.key: (r.balance, r.applied) for r in K.counter_balance(commands, bits).collect()} == R.counters(rows)
+    assert {(r.key, r.field): r.value for r in K.cart_state(commands, bits).collect()} == R.carts(rows)
+
+
+def test_a_busy_key_is_spread_over_tasks(spark):
+    # Made-up writes, 95 % of them to one key.
+    keys = spark.range(40_000).select(F.struct(F.when(F.col("id") % 20 > 0, "cnt:busy").otherwise("cnt:calm").alias("key"))
+                                      .alias("_k"), F.col("id").alias("seq"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        loads = sorted(r["count"] for r in K._in_blocks(keys, 6).groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(loads) == 4 and loads[-1] <= 2 * loads[1]

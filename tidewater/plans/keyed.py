@@ -8,21 +8,23 @@ rows sharing a seq are one write delivered more than once.
 Most structures reduce to "the last reset, then everything after it": one
 map-side-combined aggregation finds each key's last reset, a join brings it back
 to the writes (adaptive execution broadcasts it when small and splits hot keys
-otherwise), and a second aggregation folds what follows.  No key's writes are
-ever gathered into one task, so a hot key (one board may hold a large share of
-all writes) costs no more than many cold ones.
+otherwise), and a second aggregation folds what follows.  Counters and carts, where
+one key can take most writes, need no join: blocks of consecutive writes are summed
+up first, then the few block summaries of each key are merged.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import integer_text
 from tidewater.operators.ranking import positions, top_n_per_group
 from tidewater.sources.tables import read_table
 
+BLOCK_BITS = 16     # counters and carts are summed up over 2^16 consecutive seqs at a time
+
 
 def _commands(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "commands")
@@ -49,6 +51,22 @@ def _after(events: DataFrame, resets: DataFrame) -> DataFrame:
     return joined.filter(F.col("_reset_seq").isNull() | (F.col("seq") > F.col("_reset_seq")))
 
 
+def _in_blocks(events: DataFrame, bits: int) -> DataFrame:
+    """Events with ``_block``, the run of 2^bits consecutive seqs they fall in; the
+    events of one key and block share a task, and repeated deliveries meet there."""
+    return events.withColumn("_block", F.shiftright("seq", bits)).repartition("_k", "_block")
+
+
+def _with_last(rows: DataFrame, keys: list[str], reset) -> DataFrame:
+    """Add ``_last``, the greatest ``reset`` among the rows with the same ``keys``."""
+    return rows.withColumn("_last", F.max(reset).over(Window.partitionBy(*keys)))
+
+
+def _since(place: str, last: str):
+    """Whether ``place`` comes after the last reset, or there is none."""
+    return F.col(last).isNull() | (F.col(place) > F.col(last))
+
+
 # ------------------------------------------------------------------------- strings
 
 def latest_value(commands: DataFrame) -> DataFrame:
@@ -68,70 +86,69 @@ def value_lookup(commands: DataFrame, wanted: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------ counters
 
-def counter_balance(commands: DataFrame) -> DataFrame:
+def counter_balance(commands: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Final value of every counter and its number of accepted writes.
 
     SET v resets; INCR/DECR add +-1; INCRBY/DECRBY add +-v.  A value that is not a
-    signed decimal integer rejects the write.  All aggregation buffers are numeric,
-    so Spark uses hash aggregation throughout; repeated deliveries collapse in the
-    first (key, seq) aggregation.
+    signed decimal integer rejects the write.  Writes are summed up in blocks, so a
+    busy counter is spread over as many tasks as it has blocks.
     """
     w = writes(commands, "cnt:", dedupe=False)
     v = integer_text("value")
     delta = (F.when(F.col("op") == "INCR", F.lit(1)).when(F.col("op") == "DECR", F.lit(-1))
               .when(F.col("op") == "INCRBY", v).when(F.col("op") == "DECRBY", -v))
-    is_set = (F.col("op") == "SET") & v.isNotNull()
-    ev = (w.select(F.struct("key").alias("_k"), "seq", is_set.alias("_is_set"), v.alias("_v"),
-                   delta.alias("_delta"))
-           .groupBy("_k", "seq").agg(F.max("_is_set").alias("_is_set"), F.max("_v").alias("_v"),
-                                     F.max("_delta").alias("_delta")))
-    resets = ev.groupBy("_k").agg(
-        F.max(F.when(F.col("_is_set"), F.col("seq"))).alias("_reset_seq"),
-        F.max_by("_v", F.when(F.col("_is_set"), F.col("seq"))).alias("_set_value"),
-        F.count_if(F.col("_is_set") | F.col("_delta").isNotNull()).alias("applied"))
-    deltas = ev.filter(F.col("_delta").isNotNull()).select("_k", "seq", "_delta")
-    after = _after(deltas, resets).groupBy("_k").agg(F.sum("_delta").alias("_after"))
-    out = resets.join(after, "_k", "left")
-    return out.select("_k.key", (F.coalesce("_set_value", F.lit(0))
-                              + F.coalesce("_after", F.lit(0))).cast("long").alias("balance"),
-                      "applied")
+    set_value = F.when(F.col("op") == "SET", v)
+    # Numeric buffers keep the removal of repeated deliveries a hash aggregation.
+    ev = (_in_blocks(w.select(F.struct("key").alias("_k"), "seq", set_value.alias("_set"), delta.alias("_delta")),
+                     block_bits)
+          .groupBy("_k", "_block", "seq").agg(F.max("_set").alias("_set"), F.max("_delta").alias("_delta")))
+    ev = _with_last(ev, ["_k", "_block"], F.when(F.col("_set").isNotNull(), F.col("seq")))
+    blocks = ev.groupBy("_k", "_block").agg(
+        F.max("_last").alias("_reset_seq"),
+        F.max(F.when(F.col("seq") == F.col("_last"), F.col("_set"))).alias("_set"),
+        F.sum(F.when(_since("seq", "_last"), F.col("_delta"))).alias("_after"),
+        F.count_if(F.col("_set").isNotNull() | F.col("_delta").isNotNull()).alias("_applied"))
+    blocks = _with_last(blocks, ["_k"], F.when(F.col("_reset_seq").isNotNull(), F.col("_block")))
+    counts = _since("_block", "_last") | (F.col("_block") == F.col("_last"))
+    return blocks.groupBy("_k").agg(
+        F.max(F.when(F.col("_block") == F.col("_last"), F.col("_set"))).alias("_set"),
+        F.sum(F.when(counts, F.col("_after"))).alias("_after"), F.sum("_applied").alias("applied")).select(
+        "_k.key", (F.coalesce("_set", F.lit(0)) + F.coalesce("_after", F.lit(0))).cast("long").alias("balance"), "applied")
 
 
 # --------------------------------------------------------------------------- hashes
 
-def cart_state(commands: DataFrame) -> DataFrame:
+def cart_state(commands: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Current value of every cart field after HSET, HSETNX, HDEL and HINCRBY.
 
     The last HSET or HDEL of a field resets it (present with a value, or absent).
     After an absent reset the first HSETNX or HINCRBY creates the field; later
     HSETNX are ignored; every HINCRBY adds its integer to the integer value.
+    Writes are summed up in blocks, as for counters.
     """
-    w = _keyed(writes(commands, "cart:"), ["key", "field"])
-    resets = w.groupBy("_k").agg(
-        F.max(F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq"))).alias("_reset_seq"),
-        F.max_by("op", F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq"))).alias("_reset_op"),
-        F.max_by("value", F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq")))
-        .alias("_reset_value"))
-    inc = integer_text("value")
     # An HINCRBY with a non-integer argument is rejected and leaves the field as it was.
-    effective = (F.col("op") == "HSETNX") | ((F.col("op") == "HINCRBY") & inc.isNotNull())
-    later = _after(w.filter(effective), resets)
-    tail = later.groupBy("_k").agg(
-        F.min_by("op", "seq").alias("_first_op"), F.min_by("value", "seq").alias("_first_value"),
-        F.sum(F.when(F.col("op") == "HINCRBY", inc)).alias("_inc"),
-        F.count_if((F.col("op") == "HINCRBY") & inc.isNotNull()).alias("_n_inc"))
-    s = resets.join(tail, "_k", "left")
-    reset_set = F.col("_reset_op") == "HSET"
-    created = F.col("_first_op").isNotNull()
-    base = (F.when(reset_set, F.col("_reset_value"))
-             .when(F.col("_first_op") == "HSETNX", F.col("_first_value")))
-    # increments after a HSETNX creation exclude nothing: the creating HSETNX is not one
-    present = reset_set | created
-    has_base = reset_set | F.coalesce(F.col("_first_op") == "HSETNX", F.lit(False))
-    base_num = F.when(F.coalesce(has_base, F.lit(False)), integer_text(base)).otherwise(F.lit(0))
-    summed = (base_num + F.coalesce("_inc", F.lit(0))).cast("string")
-    value = F.when((F.coalesce("_n_inc", F.lit(0)) > 0) & base_num.isNotNull(), summed) \
-        .otherwise(base)
+    inc = F.when(F.col("op") == "HINCRBY", integer_text("value"))
+    w = _keyed(writes(commands, "cart:", dedupe=False), ["key", "field"]).select(
+        "_k", "seq", "op", "value", inc.alias("_inc"))
+    ev = _in_blocks(w, block_bits).dropDuplicates(["_k", "_block", "seq"])
+    reset_seq = F.when(F.col("op").isin("HSET", "HDEL"), F.col("seq"))
+    ev = _with_last(ev, ["_k", "_block"], reset_seq)
+    creates = _since("seq", "_last") & ((F.col("op") == "HSETNX") | F.col("_inc").isNotNull())
+    write = F.struct("seq", "op", "value")
+    blocks = ev.groupBy("_k", "_block").agg(
+        F.max(F.when(reset_seq.isNotNull(), write)).alias("_reset"), F.min(F.when(creates, write)).alias("_first"),
+        F.sum(F.when(creates, F.col("_inc"))).alias("_inc"))
+    blocks = _with_last(blocks, ["_k"], F.when(F.col("_reset").isNotNull(), F.col("_block")))
+    counts = _since("_block", "_last") | (F.col("_block") == F.col("_last"))
+    s = blocks.groupBy("_k").agg(
+        F.max("_reset").alias("_reset"), F.min(F.when(counts, F.col("_first"))).alias("_first"),
+        F.sum(F.when(counts, F.col("_inc"))).alias("_inc"))
+    # The field's text before increments: from the reset, else from the HSETNX that created it.
+    has_base = F.coalesce((F.col("_reset.op") == "HSET") | (F.col("_first.op") == "HSETNX"), F.lit(False))
+    base = F.when(F.col("_reset.op") == "HSET", F.col("_reset.value")).when(has_base, F.col("_first.value"))
+    number = F.when(has_base, integer_text(base)).otherwise(F.lit(0))
+    value = F.when(F.col("_inc").isNotNull() & number.isNotNull(), (number + F.col("_inc")).cast("string")).otherwise(base)
+    present = (F.col("_reset.op") == "HSET") | F.col("_first").isNotNull()
     return s.filter(present).select("_k.key", "_k.field", value.alias("value"))
 
 
