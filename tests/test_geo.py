@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tidewater.operators.range_join import range_join
@@ -47,3 +49,21 @@ def test_overlap_fails_the_run(spark):
                                    "start_ip string, lo bigint, hi bigint, province string")
     with pytest.raises(G.OverlappingRangesError):
         G.ip_geo_enrich(log, ranges)
+
+
+def test_overlaps_equal_all_pairs(spark):
+    rng = random.Random(5)
+    rows = [(f"r{i}", lo, lo + rng.choice([0, 3, 40_000, 200_000]) - rng.choice([0, 0, 5]))
+            for i, lo in enumerate(rng.choices(range(0, 30_000_000, 1_000), k=300))]
+    ranges = spark.createDataFrame(rows + rows[:5], "start_ip string, lo bigint, hi bigint")
+    valid = [r for r in rows if r[1] <= r[2]]
+    pairs = {(a, b) for a, lo, hi in valid for b, low, high in valid if a != b and lo <= high and low <= hi}
+    assert pairs and {tuple(r) for r in G.range_overlaps(ranges).collect()} == pairs
+
+
+def test_touching_blocks_do_not_overlap(spark):
+    ranges = spark.createDataFrame([("a", 0, 99_999), ("b", 100_000, 100_000), ("c", 100_001, 900_000), ("d", 900_001, 900_001)],
+                                   "start_ip string, lo bigint, hi bigint")
+    G.assert_disjoint(ranges)
+    with pytest.raises(G.OverlappingRangesError):
+        G.assert_disjoint(ranges.unionByName(ranges.where("start_ip = 'd'").selectExpr("'e' AS start_ip", "lo - 500 AS lo", "hi")))

@@ -2,14 +2,13 @@
 
 Each request's client address becomes a number and is matched to the range
 lo <= ip_num <= hi holding it, through the bucketed range join (a hash join, not a
-nested loop).  Ranges may come in any order; overlapping ranges are detected
-with the same join (every range start is a point) and fail the run, since a
-point must match at most one range.
+nested loop).  Ranges may come in any order; overlapping ranges are detected in
+one sorted pass and fail the run, since a point must match at most one range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ipv4_number
@@ -30,27 +29,44 @@ def _ranges(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ip_ranges")
 
 
+def starts_in_earlier_range(ranges: DataFrame) -> DataFrame:
+    """Distinct ranges whose first address lies in a range before them, in order of address.
+
+    Each block of 2^16 addresses is sorted once and keeps the greatest end so far; what
+    the blocks before reach comes from a table with one row per block.
+    """
+    r = (ranges.filter(F.col("lo") <= F.col("hi")).select("start_ip", "lo", "hi").distinct()
+               .withColumn("_block", F.shiftright("lo", 16)))
+    ends = r.groupBy("_block").agg(F.max("hi").alias("_end"))
+    blocks_before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select("_block", F.max("_end").over(blocks_before).alias("_reached"))
+    rows_before = (Window.partitionBy("_block").orderBy("lo", "hi", "start_ip")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    return (r.withColumn("_end", F.max("hi").over(rows_before)).join(before, "_block")
+             .filter(F.greatest("_end", "_reached") >= F.col("lo")).select("start_ip", "lo", "hi"))
+
+
 def range_overlaps(ranges: DataFrame) -> DataFrame:
     """Pairs of distinct ranges sharing an address: (start_ip, other_start_ip), one row
     per pair member.
 
-    Two ranges overlap exactly when one's start lies inside the other, so each range
-    start is joined as a point against all ranges.
+    Only ranges that start inside an earlier one are looked up among all ranges.
     """
-    r = ranges.filter(F.col("lo") <= F.col("hi")).select("start_ip", "lo", "hi")
-    starts = r.select(F.col("start_ip").alias("_pstart"), F.col("lo").alias("_plo"),
-                      F.col("hi").alias("_phi"), F.col("lo").alias("_point"))
+    r = ranges.select("start_ip", "lo", "hi")
+    starts = starts_in_earlier_range(r).select(F.col("start_ip").alias("_pstart"), F.col("lo").alias("_plo"),
+                                               F.col("hi").alias("_phi"), F.col("lo").alias("_point"))
     hits = range_join(starts, r, "_point", how="inner").filter(
         (F.col("_pstart") != F.col("start_ip")) | (F.col("_plo") != F.col("lo"))
         | (F.col("_phi") != F.col("hi")))
-    one_way = hits.select(F.col("_pstart").alias("a"), F.col("start_ip").alias("b"))
-    both = one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.distinct().select(F.col("a").alias("start_ip"), F.col("b").alias("other_start_ip"))
+    pair = F.array(F.struct(F.col("_pstart").alias("a"), F.col("start_ip").alias("b")),
+                   F.struct(F.col("start_ip").alias("a"), F.col("_pstart").alias("b")))
+    return hits.select(F.explode(pair).alias("_pair")).distinct().select(
+        F.col("_pair.a").alias("start_ip"), F.col("_pair.b").alias("other_start_ip"))
 
 
 def assert_disjoint(ranges: DataFrame) -> None:
     """Fail when two ranges overlap."""
-    if not range_overlaps(ranges).isEmpty():
+    if not starts_in_earlier_range(ranges).isEmpty():
         raise OverlappingRangesError("IP ranges overlap; each address must map to one range")
 
 
