@@ -79,6 +79,52 @@ def search_fuzzy(terms: DataFrame, q: str, field: str = "content", k: int = 2) -
                        F.col("_b.term").alias("term"))
 
 
+def _piece(text, length, i: int, k: int, shift: int = 0):
+    """Piece ``i`` of the k + 1 that a term of ``length`` characters is cut into, read
+    from ``text`` at its place moved by ``shift``, with the length and ``i``."""
+    start, end = (F.floor(length * F.lit(j) / F.lit(k + 1)).cast("int") for j in (i, i + 1))
+    return F.struct(length.alias("n"), F.lit(i).alias("i"),
+                    text.substr(F.greatest(start + shift, F.lit(0)) + 1, end - start).alias("piece"))
+
+
+def near_terms(vocabulary: DataFrame, queries: DataFrame, k: int = 2) -> DataFrame:
+    """All terms of ``vocabulary`` (term) within ``k`` edits of each of ``queries``
+    (query): query, term, distance.
+
+    A term is cut into k + 1 pieces.  ``k`` edits leave one of them as it is, moved by at
+    most ``k`` places, so near terms meet in an equi-join on the pieces, whose number
+    does not depend on how long a term is.
+    """
+    pieces = vocabulary.select("term").distinct().withColumn(
+        "_p", F.explode(F.array(*[_piece(F.col("term"), F.length("term"), i, k) for i in range(k + 1)])))
+    lengths = queries.select("query").distinct().withColumn(
+        "_n", F.explode(F.sequence(F.greatest(F.length("query") - k, F.lit(0)), F.length("query") + k)))
+    moved = [_piece(F.col("query"), F.col("_n"), i, k, shift) for i in range(k + 1) for shift in range(-k, k + 1)]
+    asked = lengths.select("query", F.explode(F.array_distinct(F.array(*moved))).alias("_p"))
+    met = asked.join(pieces, "_p").withColumn("distance", F.levenshtein("query", "term", k))
+    return met.filter(F.col("distance") >= 0).select("query", "term", "distance").distinct()
+
+
+def title_spellings(terms: DataFrame, k: int = 2) -> DataFrame:
+    """Title terms that no document's content has, with the nearest term that some has.
+
+    Likely misspellings, or names met nowhere else.  One row per title term: the number
+    of titles with it; the nearest content term within ``k`` edits, that of most
+    documents among equally near ones (ties by term), and its distance, or null.  Terms
+    that share no character are never near.
+    """
+    def used(field):
+        return terms.filter(F.col("field") == field).groupBy("term").agg(F.count(F.lit(1)).alias("_docs"))
+
+    content = used("content")
+    unknown = used("title").join(content, "term", "left_anti").select(F.col("term").alias("query"), F.col("_docs").alias("titles"))
+    shared = F.col("distance") < F.greatest(F.length("query"), F.length("term"))
+    nearest = (near_terms(content, unknown, k).filter(shared).join(content, "term").groupBy("query")
+               .agg(F.min(F.struct("distance", (-F.col("_docs")).alias("_rare"), "term")).alias("_b")))
+    return unknown.join(nearest, "query", "left").select(
+        F.col("query").alias("term"), "titles", F.col("_b.term").alias("suggestion"), F.col("_b.distance").alias("distance"))
+
+
 def search_results(docs: DataFrame, terms: DataFrame, q: str, start: int = 0,
                    size: int = 10) -> DataFrame:
     """One page of hits ranked by matched terms, then doc_id, then index_name, with
@@ -102,15 +148,6 @@ def search_results(docs: DataFrame, terms: DataFrame, q: str, start: int = 0,
 # stay meaningful on any document log.
 
 
-def common_terms(terms: DataFrame, field: str = "content", k: int = 2) -> list[str]:
-    """The ``k`` terms found in most documents of ``field`` (ties by term); a top-k,
-    so only k short strings reach the driver."""
-    df = (terms.filter(F.col("field") == field).groupBy("term")
-               .agg(F.count(F.lit(1)).alias("_docs"))
-               .orderBy(F.desc("_docs"), F.asc("term")).limit(k))
-    return [r.term for r in df.collect()]
-
-
 def _terms(spark, root):
     return document_terms(current_documents(_requests(spark, root)))
 
@@ -146,6 +183,10 @@ def search_fuzzy_job(spark, root):
     return search_fuzzy(_terms(spark, root), top[:-1] if len(top) > 1 else top)
 
 
+def title_spellings_job(spark, root):
+    return title_spellings(_terms(spark, root))
+
+
 def search_results_job(spark, root):
     docs = current_documents(_requests(spark, root))
     terms = document_terms(docs)

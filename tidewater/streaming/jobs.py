@@ -109,14 +109,14 @@ def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str, ch
 
 # ----------------------------------------------------------- caller-defined state
 
-KEYED_STATE_OUTPUT = "topic string, messages bigint, last_offset bigint, words bigint"
+KEYED_STATE_OUTPUT = "topic string, partition int, messages bigint, last_offset bigint, words bigint"
 KEYED_STATE_SCHEMA = "messages bigint, last_offset bigint, words bigint"
 
 
 def message_totals_state(key: tuple, batches: Iterator[pd.DataFrame],
                          state: GroupState) -> Iterator[pd.DataFrame]:
-    """Example state function: per topic, messages seen, the highest offset and words
-    so far, updated from each batch's new messages and the previous state."""
+    """Example state function: per topic and partition, messages seen, the highest offset
+    and words so far, updated from each batch's new messages and the previous state."""
     messages, last_offset, words = state.get if state.exists else (0, -1, 0)
     for pdf in batches:
         messages += len(pdf)
@@ -124,10 +124,16 @@ def message_totals_state(key: tuple, batches: Iterator[pd.DataFrame],
             last_offset = max(last_offset, int(pdf["offset"].max()))
         words += int(pdf["n_words"].sum())
     state.update((messages, last_offset, words))
-    yield pd.DataFrame({"topic": [key[0]], "messages": [messages],
+    yield pd.DataFrame({"topic": [key[0]], "partition": [key[1]], "messages": [messages],
                         "last_offset": [last_offset], "words": [words]})
 
 
+def topic_totals(partitions: DataFrame) -> DataFrame:
+    """Totals per topic from those of its partitions."""
+    return partitions.groupBy("topic").agg(F.sum("messages").alias("messages"), F.max("last_offset").alias("last_offset"),
+                                           F.sum("words").alias("words"))
+
+
 def keyed_state_stream(messages: DataFrame, key_cols: list[str],
                        fn: Callable = message_totals_state,
                        output_schema: str = KEYED_STATE_OUTPUT,
