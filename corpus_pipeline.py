@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes what the one before has kept, and its result is written before the next
-one starts.  All but the last return documents with their columns unchanged.
+one starts.  All but the last return documents with their columns unchanged; the language
+stage adds the column ``language``, by which packing keeps languages apart.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that some documents are labelled with; all that have letters if none is labelled."""
-    return in_known_languages(docs, docs)
+    """Documents in a language that some documents are labelled with; all that have letters if none is labelled.
+
+    Adds ``language``, the language that the text is in.
+    """
+    return in_known_languages(docs, docs, found="language")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 4096 tokens with a steady mixture of sources."""
-    return pack_mixture(docs, default_tokenizer())
+    """Sequences of 4096 tokens in one language each, with a steady mixture of its sources."""
+    return pack_mixture(docs, default_tokenizer(), apart="language")
 
 
 STAGES = [

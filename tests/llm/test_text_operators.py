@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm.benchmark_leaks import benchmark_leaks, without_leaks
 from tidewater.llm.language import identify_language, in_known_languages
 from tidewater.llm.mixture import fill_windows, pack_mixture
@@ -108,6 +109,21 @@ def test_only_texts_in_known_languages_stay(spark):
     assert in_known_languages(unlabelled, unlabelled).count() == len(rows) - 2
 
 
+def test_languages_found_are_packed_apart(spark):
+    # Made-up languages; half of the texts have no label, and the last text is in neither.
+    rng = random.Random(6)
+    words = {"aa": ["the", "ship", "thing", "shore", "with"], "bb": ["und", "nacht", "schon", "acht", "dung"]}
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(40)), lang if i % 4 < 2 else None, "s", 0, 0.0)
+            for i, lang in enumerate(["aa", "bb"] * 20)] + [(90, "joka my\u00f6s kuva pullo vyyhti " * 8, "cc", "s", 0, 0.0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    want = {i: ["aa", "bb"][i % 2] for i in range(40)} | {90: "cc"}
+    assert {r.doc_id: r.language for r in found.collect()} == want
+    pieces = corpus_pipeline.pack_sequences(spark, found, "").collect()
+    assert {r.doc_id: r.language for r in pieces} == want
+    assert len({r.sequence_id for r in pieces}) == len({(r.sequence_id, r.language) for r in pieces}) == 3
+
+
 def test_quality_agrees_with_labels(spark):
     # Held-out labels of the smallest data set; the classifier never sees them.
     root = os.environ["TEST_DATA_DIR"] + "/sf0.01"

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -185,7 +186,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return rows.mapInArrow(predict, schema)
 
 
-def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def in_known_languages(docs: DataFrame, labelled: DataFrame, found: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages of ``labelled`` (doc_id, text, lang).
 
     One half of the labelled texts shows what the languages look like, the other half how
@@ -193,6 +194,9 @@ def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     in its best language is in none of them, unless it has a label itself, and neither
     is one without letters.  Where a language has a single labelled text, or nothing is
     labelled, there is no such limit.
+
+    ``found`` names a column to add with the language that the text is in: its own label
+    if it is far from all languages, and ``und`` if nothing is labelled.
     """
     texts = {lang: list(dict.fromkeys(own)) for lang, own in labelled_texts(labelled.where("lang != 'und'")).items()}
     counter = PhraseCounter(samples_of({lang: own[::2] for lang, own in texts.items()}))
@@ -202,9 +206,11 @@ def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             others = pa.array([x.lower() for x in texts[lang][1::2]])
             limits[k] = FAR_WORSE * np.quantile(counter.rates(others)[:, k], 0.95)
     shared = docs.sparkSession.sparkContext.broadcast((counter, limits))
-    with_letters, names = docs.where(F.col("text").rlike(r"\p{L}")), docs.columns
+    with_letters, names = docs.where(F.col("text").rlike(r"\p{L}")), [c for c in docs.columns if c != found]
     if not counter.languages:
-        return with_letters
+        return with_letters.withColumn(found, F.lit("und")) if found else with_letters
+    schema = docs.select(*names).schema
+    schema = schema.add(found, "string") if found else schema
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, limits = shared.value
@@ -213,11 +219,15 @@ def in_known_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             best = rates.argmin(axis=1)
             free = FREE_PHRASES * np.array(counter.bits)[best] / np.maximum(sizes, 1)
             near = rates[np.arange(len(rates)), best] <= limits[best] + free
-            yield batch.select(names).filter(pa.array(near | batch.column(has_label).to_numpy(zero_copy_only=False)))
-
-    lower, has_label = unused(docs, "lower"), unused(docs, "has_label")
-    own = F.coalesce(F.col("lang") != "und", F.lit(False)) if "lang" in names else F.lit(False)
-    return with_letters.withColumns({lower: F.lower("text"), has_label: own}).mapInArrow(known, docs.schema)
+            own = batch.column(label)
+            columns = [batch.column(c) for c in names]
+            if found:
+                columns.append(pc.if_else(pa.array(near), pa.array(np.array(counter.languages, object)[best], pa.string()), own))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pc.or_(pa.array(near), own.is_valid()))
+
+    lower, label = unused(docs, "lower"), unused(docs, "label")
+    own = F.when(F.col("lang") != "und", F.col("lang").cast("string")) if "lang" in docs.columns else F.lit(None).cast("string")
+    return with_letters.withColumns({lower: F.lower("text"), label: own}).mapInArrow(known, schema)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -12,7 +12,7 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -74,7 +74,7 @@ def fill_windows(lengths: dict[str, list[int]], owed: dict[str, float], window:
 
 
 def pack_mixture(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
-                 mixture: dict[str, float] | None = None) -> DataFrame:
+                 mixture: dict[str, float] | None = None, apart: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens with a steady source mixture.
 
     Returns one row per piece: doc_id, source, start (tokens of its document before it),
@@ -83,29 +83,41 @@ def pack_mixture(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
     is its end id alone; documents without a source share a queue; repeated rows are
     packed as often as they occur.  Other columns are dropped.  Every packer aims at the
     sources' shares of all tokens, or at ``mixture`` (source to weight).
+
+    Documents that differ in the column ``apart`` never share a sequence, and the sources'
+    shares are those among documents alike in it.  The result has this column too.
     """
-    texts = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
-    tokens = stored(tokenized(texts, tokenizer, end_id, ["source"]), "tokens")
-    packers = 1 + (tokens.agg(F.sum("n_tokens")).first()[0] or 0) // PACKER_TOKENS
-    tokens = tokens.withColumn("packer", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(packers)))
+    def words(name: str | None) -> Column:
+        return F.coalesce(F.col(name).cast("string"), F.lit("")) if name else F.lit("")
+
+    texts = docs.select("doc_id", "text", words("source").alias("source"), words(apart).alias("part"))
+    tokens = stored(tokenized(texts, tokenizer, end_id, ["source", "part"]), "tokens")
+    parts = tokens.groupBy("part").agg((1 + F.expr(f"sum(n_tokens) div {PACKER_TOKENS}")).alias("packers"))
+    others = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("first_packer", F.coalesce(F.sum("packers").over(others), F.lit(0)))
+    tokens = (tokens.join(F.broadcast(parts), "part")
+              .withColumn("packer", F.col("first_packer") + F.pmod(F.xxhash64("doc_id", "n_tokens"), "packers"))
+              .select("doc_id", "source", "part", "n_tokens", "ids", "packer"))
 
     # What each source has got from earlier packers, against its share of all that they packed.
-    dealt = tokens.groupBy("packer", "source").agg(F.sum("n_tokens").alias("n"))
-    shares = dealt.groupBy("source").agg(F.sum("n").cast("double").alias("share"))
+    dealt = tokens.groupBy("packer", "part", "source").agg(F.sum("n_tokens").alias("n"))
+    shares = dealt.groupBy("part", "source").agg(F.sum("n").cast("double").alias("share"))
     if mixture:
         weights = F.create_map(*(F.lit(x) for pair in mixture.items() for x in (pair[0], float(pair[1]))))
         shares = shares.withColumn("share", F.coalesce(weights[F.col("source")], F.lit(0.0)))
-    sum_of_shares = shares.agg(F.sum("share")).first()[0] or 1.0
-    earlier = Window.orderBy("packer").rowsBetween(Window.unboundedPreceding, -1)
-    whole = dealt.groupBy("packer").agg(F.sum("n").alias("n")).select("packer", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("packed"))
-    got = F.coalesce(F.sum("n").over(earlier.partitionBy("source").orderBy("packer")), F.lit(0))
-    owed = (dealt.withColumn("got", got).join(shares, "source").join(whole, "packer")
-            .select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "source", F.lit(-1).cast("long").alias("n_tokens"),
+    sum_of_shares = F.sum("share").over(Window.partitionBy("part"))
+    shares = shares.withColumn("part_of_all", F.col("share") / F.when(sum_of_shares > 0, sum_of_shares).otherwise(1.0))
+    earlier = Window.partitionBy("part").orderBy("packer").rowsBetween(Window.unboundedPreceding, -1)
+    whole = dealt.groupBy("packer", "part").agg(F.sum("n").alias("n")).select("packer", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("packed"))
+    got = F.coalesce(F.sum("n").over(earlier.partitionBy("part", "source").orderBy("packer")), F.lit(0))
+    owed = (dealt.withColumn("got", got).join(shares, ["part", "source"]).join(whole, "packer")
+            .select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "source", "part", F.lit(-1).cast("long").alias("n_tokens"),
                     F.lit(None).cast("binary").alias("ids"), "packer",
-                    (F.col("share") / sum_of_shares * F.col("packed") - F.col("got")).alias("owed"), "share"))
+                    (F.col("part_of_all") * F.col("packed") - F.col("got")).alias("owed"), "share"))
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    schema += f", `{apart}` string" if apart else ""
 
     def pack(table: pa.Table) -> pa.Table:
         sizes, names = table["n_tokens"].to_numpy(), table["source"].to_pylist()
@@ -121,8 +133,9 @@ def pack_mixture(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: in
         cut = [np.frombuffer(ids[r].as_buffer(), kind, n, a * kind.itemsize).astype("<u4").tobytes()
                for r, a, n in zip(rows.tolist(), start.tolist(), length.tolist())]
         packer = table["packer"][0].as_py()
+        alike = {apart: table["part"].take(rows)} if apart else {}
         return pa.table({"doc_id": table["doc_id"].take(rows), "source": table["source"].take(rows), "start": start, "length": length,
-                         "ids": pa.array(cut, pa.binary()), "doc_tokens": sizes[rows], "sequence_id": number + (packer << 32), "offset": offset})
+                         "ids": pa.array(cut, pa.binary()), "doc_tokens": sizes[rows], "sequence_id": number + (packer << 32), "offset": offset, **alike})
 
     return tokens.withColumns({"owed": F.lit(0.0), "share": F.lit(0.0)}).unionByName(owed).groupBy("packer").applyInArrow(pack, schema)
 
