@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tidewater.plans import audience as A
+from tidewater.session import cut_lineage
 from tests.conftest import assert_same
 
 
@@ -39,3 +40,26 @@ def test_page_scores_solve_the_equations(spark, data_root, folder):
 
 def test_page_scores_of_an_empty_log(spark, sf0001):
     assert A.page_importance(A._log(spark, sf0001).where("false")).count() == 0
+
+
+def test_page_scores_need_few_passes_where_visitors_go_back_and_forth(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(A, "cut_lineage", lambda df: steps.append(df) or cut_lineage(df))
+    links = [link for i in range(50) for link in (("home", f"p{i}"), (f"p{i}", "home"))]
+    got = {r.page: r.score for r in A.page_importance(spark.createDataFrame(links, "referer string, url string")).collect()}
+    home = (0.15 / 51 + 0.85) / 1.85
+    assert got == {p: pytest.approx(home if p == "home" else (1 - home) / 50, rel=1e-3) for p in got}
+    assert len(got) == 51 and len(steps) < 10
+
+
+def test_page_scores_of_a_chain_and_a_closed_pair(spark):
+    # Visitors never leave the pair, and every page of the chain is reached from the one before only.
+    links = [("a", "b"), ("b", "a"), *((f"c{i}", f"c{i + 1}") for i in range(6)), *((f"x{i}", "c0") for i in range(9))]
+    got = {r.page: r.score for r in A.page_importance(spark.createDataFrame(links, "referer string, url string")).collect()}
+    pages = sorted(got)
+    move = np.full((len(pages), len(pages)), 0.0)
+    for source, page in links:
+        move[pages.index(page), pages.index(source)] = 1
+    move[:, move.sum(axis=0) == 0] = 1 / len(pages)
+    want = np.linalg.solve(np.eye(len(pages)) - 0.85 * move, np.full(len(pages), 0.15 / len(pages)))
+    assert [got[p] for p in pages] == pytest.approx(want.tolist(), rel=1e-3)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import packed_time
+from tidewater.operators.ranking import positions
 from tidewater.plans.weblog import EVENT_TIME_SQL, HOST_SQL, clean_log
 from tidewater.session import cut_lineage
 from tidewater.sources.tables import read_table
@@ -56,37 +57,49 @@ def page_importance(log: DataFrame, follow: float = 0.85, tolerance: float = 5e-
 
     A visitor follows a link of the page with the chance ``follow``, each as often as it
     was followed in the log, and else goes to any page; from a page that links nowhere they
-    always go to any page.  The score is the share of time spent on a page.  Passes over the
-    links go on until the last change proves every score right to within ``tolerance``
-    (relative).  Requests without a referer, or with '-' for either page, are left out.
+    always go to any page.  The score is the share of time spent on a page.  Requests without
+    a referer, or with '-' for either page, are left out.
+
+    Up to a common factor, a score is the sum over all ways to the page, each weighted by its
+    chance.  Every pass over the links adds the ways that are one link longer.  If no page gains
+    more than r times what it gained two passes before (two, as visitors may go back and forth),
+    this holds for all later passes, and likewise for the least such ratio; so all that is still
+    to come lies between two geometric series.  Passes end when these prove every score right to
+    within ``tolerance`` (relative).
     """
-    followed = (log.where("referer is not null and referer != '-' and url != '-'")
-                   .groupBy(F.col("referer").alias("source"), F.col("url").alias("page")).agg(F.count(F.lit(1)).alias("n")))
-    followed = cut_lineage(followed)
-    links_from = followed.groupBy("source").agg(F.sum("n").alias("links"))
-    links = cut_lineage(followed.join(links_from, "source").select("source", "page", (F.col("n") / F.col("links")).alias("share")))
-    pages = cut_lineage(
-        followed.select("page", F.lit(1).alias("in"), F.lit(0).alias("out"))
-        .union(links_from.select("source", F.lit(0), F.lit(1)))
-        .groupBy("page").agg(F.sum("in").alias("links_in"), (F.max("out") == 0).alias("is_end")))
-    n, ends = pages.agg(F.count("page"), F.count_if("is_end")).first()
-    if not n:
-        return pages.select("page", F.lit(0.0).alias("score"), "links_in")
-
-    scores, at_ends = pages.withColumn("score", F.lit(1.0 / n)), ends / n
+    followed = cut_lineage(
+        log.where("referer is not null and referer != '-' and url != '-'")
+           .groupBy(F.col("referer").alias("source"), F.col("url").alias("page")).agg(F.count(F.lit(1)).alias("n")))
+    pages = (followed.select("page", F.lit(1).alias("in"), F.lit(0).cast("long").alias("out"))
+             .union(followed.select("source", F.lit(0), "n"))
+             .groupBy("page").agg(F.sum("in").alias("links_in"), F.sum("out").alias("followed_from")))
+    # Passes move numbers instead of addresses.
+    pages = cut_lineage(positions(pages, [F.asc("page")], pos_col="id"))
+    sources = pages.select(F.col("page").alias("source"), F.col("id").alias("from"), "followed_from")
+    links = cut_lineage(followed.join(sources, "source").join(pages.select("page", "id"), "page")
+                        .select("from", "id", (follow * F.col("n") / F.col("followed_from")).alias("chance")))
+
+    scores = pages.select("id", F.lit(1.0).alias("sum"), F.lit(1.0).alias("gain"), F.lit(None).cast("double").alias("before"))
     while True:
-        received = (links.join(scores.select(F.col("page").alias("source"), "score"), "source")
-                         .groupBy("page").agg(F.sum(F.col("score") * F.col("share")).alias("received")))
-        anywhere = (1 - follow + follow * at_ends) / n
-        score = F.lit(anywhere) + follow * F.coalesce("received", F.lit(0.0))
-        scores = cut_lineage(scores.withColumnRenamed("score", "before").join(received, "page", "left")
-                                   .select("page", "links_in", "is_end", "before", score.alias("score")))
-        change, least, at_ends = scores.agg(
-            F.sum(F.abs(F.col("score") - F.col("before"))), F.min("score"),
-            F.coalesce(F.sum(F.when(F.col("is_end"), F.col("score"))), F.lit(0.0))).first()
-        scores = scores.drop("before")
-        if change * follow / (1 - follow) <= tolerance * least:     # all later changes together
-            return scores.select("page", "score", "links_in")
+        gains = (links.join(scores.select(F.col("id").alias("from"), "gain"), "from")
+                      .groupBy("id").agg(F.sum(F.col("gain") * F.col("chance")).alias("new")))
+        new = F.coalesce("new", F.lit(0.0))
+        scores = cut_lineage(scores.join(gains, "id", "left")
+                                   .select("id", (F.col("sum") + new).alias("sum"), new.alias("gain"), F.col("gain").alias("before"),
+                                           F.when(F.col("before") > 0, new / F.col("before")).alias("ratio")))
+        both = F.col("gain") + F.col("before")
+        least, most, part, gained, both_gained, total = scores.agg(
+            F.min("ratio"), F.max("ratio"), F.max(both / F.col("sum")), F.sum("gain"), F.sum(both), F.sum("sum")).first()
+        rest = 0.0
+        if not gained or gained * follow / (1 - follow) <= tolerance / 2:   # all later gains together; a sum is 1 at least
+            break
+        if most is not None and most < 1:
+            low, high = least / (1 - least), most / (1 - most)
+            if (high - low) * part <= tolerance:
+                rest = (low + high) / 2
+                break
+    score = (F.col("sum") + rest * both) / F.lit((total or 0.0) + rest * (both_gained or 0.0))
+    return pages.join(scores.select("id", score.alias("score")), "id").select("page", "score", "links_in")
 
 
 # ------------------------------------------------------------------------------ jobs
