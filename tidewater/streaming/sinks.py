@@ -65,11 +65,12 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 def latest_from_changelog(spark: SparkSession, out_dir: str, schema,
                           keys: Sequence[str]) -> DataFrame:
     """Current table from an update-mode changelog: per key, its row from the latest
-    batch that changed it (one map-side-combined aggregation)."""
+    batch that changed it (one map-side-combined aggregation).
+
+    A batch has a key once, so values taken one by one belong together; numbers and times
+    are then aggregated by hash, where a struct of them would have all rows sorted."""
     schema = _struct(spark, schema)
     batches = read_batches(spark, out_dir, schema)
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c)
-                           for c in schema.fieldNames()])
+    latest = batches.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    return latest.select(*schema.fieldNames())
