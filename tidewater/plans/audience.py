@@ -52,7 +52,7 @@ def capacity_pooling(log: DataFrame) -> DataFrame:
     return peaks.withColumn("saved_percent", saved)
 
 
-def page_importance(log: DataFrame, follow: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def page_importance(log: DataFrame, follow: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Score of every page by the links that visitors followed: page, score, links_in.
 
     A visitor follows a link of the page with the chance ``follow``, each as often as it
