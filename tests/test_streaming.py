@@ -43,6 +43,22 @@ def test_windows_count_late_messages_once(spark, tmp_path):
     assert rows_of(got) == rows_of(want)
 
 
+def test_sliding_counts_come_from_panes_shuffled_once(spark):
+    words = spark.range(3000).select(F.timestamp_seconds(F.col("id") * 7.3 - 9000).alias("ts"),     # over some hours, with gaps
+                                     F.when(F.col("id") % 4 > 0, F.concat(F.lit("w"), F.col("id") % 3)).otherwise("").alias("word"))
+    words = words.unionByName(words.limit(50)).unionByName(words.limit(50).withColumn("word", F.lit(None).cast("string")))
+    count = lambda *window: words.groupBy(F.window("ts", *window).alias("w"), "word").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
+    for size, slide in (("30 seconds", "10 seconds"), ("2 hours", "30 minutes"), ("1 minute", "1 minute")):
+        panes = spark.createDataFrame(count(slide).collect(), count(slide).schema)
+        got = J.sliding_word_counts(panes, size, slide)
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert rows_of(got) == rows_of(count(size, slide))
+    assert J.sliding_word_counts(panes.limit(0), "30 seconds", "10 seconds").count() == 0
+    with pytest.raises(ValueError):
+        J.sliding_word_counts(panes, "25 seconds", "10 seconds")
+
+
 def test_totals_resume_from_checkpoint(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_batches(spark, src, [[("a", 0, 0, "x y", 1)]])

stream_sliding_counts: count each word once per slide, then build the windows

Symptom: A word was shuffled once for every window it falls in, in each batch and again when the final table was read.
Evidence: On 401,600 messages, 170 MB of 373 MB shuffled were window counts of the batches and 155 MB those of the final table.
Fix: The stream counts tumbling windows one slide long; sliding_word_counts adds them up, with an hour's counts of a word in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1582 -> 1354 s, shuffle 3.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7080 -> 5614 s, shuffle 20.14 -> 10.92 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1596 -> 1467 s, shuffle 3.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -72,6 +72,27 @@ def windowed_word_counts_stream(messages: DataFrame, size: str = "10 seconds",
                          F.col("w.end").alias("window_end"), "word", "n")
 
 
+def sliding_word_counts(panes: DataFrame, size: str, slide: str) -> DataFrame:
+    """Word counts per sliding window, from those of tumbling windows one ``slide`` long.
+
+    ``size`` must be a multiple of ``slide``.  All that an hour's windows need of a word meets
+    in one task and becomes windows there, so a count is shuffled once and not once per window.
+    As many more tasks share the work as windows overlap, since each count grows to so many there.
+    """
+    overlap, rest = divmod(pd.Timedelta(size), pd.Timedelta(slide))
+    if rest:
+        raise ValueError("size must be a multiple of slide")
+    tasks = overlap * int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hour = lambda time: F.floor(F.unix_seconds(time) / 3600)
+    first = F.expr(f"window_start - INTERVAL '{size}' + INTERVAL '{slide}'")
+    hours = F.explode(F.sequence(hour(first), hour("window_start")))
+    starts = F.explode(F.sequence(first, "window_start", F.expr(f"INTERVAL '{slide}'")))
+    windows = (panes.select(hours.alias("hour"), "window_start", "word", "n").repartition(tasks, "hour", "word")
+               .select("hour", starts.alias("window_start"), "word", "n").where(hour("window_start") == F.col("hour")))
+    counts = windows.groupBy("hour", "window_start", "word").agg(F.sum("n").alias("n"))
+    return counts.select("window_start", F.expr(f"window_start + INTERVAL '{size}'").alias("window_end"), "word", "n")
+
+
 def host_hits_stream(log: DataFrame) -> DataFrame:
     """Running hits per URL, labelled with its host."""
     counts = log.groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
