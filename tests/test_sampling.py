@@ -44,6 +44,15 @@ def test_exact_draws_with_replacement(spark, rows):
     assert sample_exact_with_replacement(rows.limit(0), 9).count() == sample_with_replacement(rows.limit(0)).count() == 0
 
 
+def test_few_draws_shuffle_no_row_that_was_not_drawn(rows, monkeypatch):
+    few = sample_exact_with_replacement(rows, 700)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 3
+    want = drawn(few)
+    monkeypatch.setattr("tidewater.operators.sampling.BUCKET_BITS", 4)      # more draws than buckets
+    assert drawn(sample_exact_with_replacement(rows, 700)) == want
+
+
 def test_readers_see_the_newest_complete_run(spark):
     folders = [new_run_dir(spark, "trial") for _ in range(3)]
     for k in (0, 1):

sample_exact_with_replacement: shuffle only rows near a draw

Symptom: Drawing 1,000 rows shuffled the whole log once, and the hashes of all its rows three times.
Evidence: On 2,020,000 log rows (0.04 GB), the join with the drawn hashes shuffled 235 MB of whole rows, and the numbering of rows most of the other 260 MB.
Fix: Buckets are sized by counts alone, only rows of buckets with a draw are numbered, and up to 65,536 draws are broadcast to the log.
Effect: at 1 GB of input CPU 532 -> 256 s, shuffle 4.92 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 69 MB; at 6 GB of input CPU 2407 -> 658 s, shuffle 29.05 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 6.99 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 369 -> 72 MB; with hot keys, at 1 GB of input CPU 564 -> 237 s, shuffle 4.88 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 69 MB.

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from tidewater.functions.columns import unit_interval_hash
 from tidewater.operators.range_join import range_join
+from tidewater.session import cut_lineage
 
 BLOCK = 4096        # copies listed at once
 BUCKET_BITS = 16    # rows are numbered within buckets of their hash
@@ -81,19 +82,25 @@ def sample_exact_with_replacement(df: DataFrame, n: int = 1000, seed: int = 7) -
 
     Rows are numbered in the order of their hashes.  Each draw names a number: the sizes of
     the buckets say in which bucket it lies, and a sort within the bucket which row it is.
+    Only rows of buckets with a draw are sorted.
     """
-    copies = _copies(df).withColumn("_bucket_no", F.shiftrightunsigned(HASH[0], 64 - BUCKET_BITS))
-    sizes = copies.groupBy("_bucket_no").agg(F.sum("_copies").alias("size"))
+    bucket = F.shiftrightunsigned(F.xxhash64(F.lit(0), *df.columns), 64 - BUCKET_BITS)      # of the first hash
+    sizes = cut_lineage(df.groupBy(bucket.alias("_bucket_no")).agg(F.count(F.lit(1)).alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     upto = F.sum("size").over(Window.orderBy("_bucket_no"))        # one row per bucket
     buckets = sizes.select("_bucket_no", (upto - F.col("size")).alias("lo"), (upto - 1).alias("hi"))
     draws = df.sparkSession.range(n if total else 0).select(F.floor(unit_interval_hash(seed, "id") * F.lit(total)).alias("at"))
     placed = range_join(draws, buckets, "at", how="inner", bits=max(0, total.bit_length() - BUCKET_BITS))
 
+    # At most 2^BUCKET_BITS rows, however large the table is.
+    hit = F.broadcast(placed.select(F.col("_bucket_no").alias("_hit")).distinct())
+    copies = _copies(df.join(hit, bucket == F.col("_hit"), "left_semi")).withColumn(
+        "_bucket_no", F.shiftrightunsigned(HASH[0], 64 - BUCKET_BITS))
     before = F.sum("_copies").over(Window.partitionBy("_bucket_no").orderBy(*HASH)) - F.col("_copies")
     rows = copies.select("_bucket_no", before.alias("at"), F.struct(*HASH).alias("row"), F.lit(False).alias("draw"))
     asked = placed.select("_bucket_no", (F.col("at") - F.col("lo")).alias("at"), F.lit(None).cast(rows.schema["row"].dataType).alias("row"),
                           F.lit(True).alias("draw"))
     latest = F.last("row", ignorenulls=True).over(Window.partitionBy("_bucket_no").orderBy("at", "draw"))
     found = rows.unionByName(asked).withColumn("row", latest).where("draw")
-    return _drawn(df, found.groupBy("row").agg(F.count(F.lit(1)).alias("_times")).select("row.*", "_times"))
+    chosen = found.groupBy("row").agg(F.count(F.lit(1)).alias("_times")).select("row.*", "_times")
+    return _drawn(df, F.broadcast(chosen) if n <= 1 << BUCKET_BITS else chosen)
