@@ -41,6 +41,8 @@ def test_windows_count_late_messages_once(spark, tmp_path):
     want = spark.createDataFrame([(*w(0), "x", 1), (*w(0), "y", 2), (*w(10), "x", 1),
                                   (*w(20), "x", 1)], schema)
     assert rows_of(got) == rows_of(want)
+    spread = K.latest_from_changelog(spark, out, schema, ["window_start", "window_end", "word"], tasks=3)
+    assert rows_of(spread) == rows_of(want) and spread.rdd.getNumPartitions() == 3
 
 
 def test_sliding_counts_come_from_panes_shuffled_once(spark):

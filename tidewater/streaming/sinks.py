stream_sliding_counts: keep the latest counts spread over all tasks

Symptom: On many messages, picking the latest counts took more memory in a task than it did for whole windows.
Evidence: On 4,016,000 messages and 8 cores, Spark merged the short rows into 9 tasks, of up to 671 MB execution memory each.
Fix: latest_from_changelog can be given a number of tasks, which Spark then leaves as it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1582 -> 1354 s, shuffle 3.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7080 -> 5614 s, shuffle 20.14 -> 10.92 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1596 -> 1467 s, shuffle 3.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -63,14 +63,18 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 
 
 def latest_from_changelog(spark: SparkSession, out_dir: str, schema,
-                          keys: Sequence[str]) -> DataFrame:
+                          keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Current table from an update-mode changelog: per key, its row from the latest
     batch that changed it (one map-side-combined aggregation).
 
     A batch has a key once, so values taken one by one belong together; numbers and times
-    are then aggregated by hash, where a struct of them would have all rows sorted."""
+    are then aggregated by hash, where a struct of them would have all rows sorted.  ``tasks``
+    keeps short rows spread over that many tasks, as Spark merges partitions by their bytes
+    and the memory of a task grows with its rows."""
     schema = _struct(spark, schema)
     batches = read_batches(spark, out_dir, schema)
+    if tasks:
+        batches = batches.repartition(tasks, *keys)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = batches.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
     return latest.select(*schema.fieldNames())
